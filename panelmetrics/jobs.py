@@ -176,3 +176,167 @@ def metric_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "county_metrics": metrics.county_metrics(st),
         }
     )
+
+
+# ------------------------------------------------------------ staging checks
+
+
+def _months(spark):
+    from panelmetrics.operators import quality
+
+    return quality.calendar_months(spark, S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH)
+
+
+def staging_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.staging_month_stats(staged(spark, data_dir), _months(spark))
+
+
+def staging_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.consistency_check(staged(spark, data_dir))
+
+
+def anomaly_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.anomaly_rate_by_month(staged(spark, data_dir), _months(spark))
+
+
+def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.anomalous_rows(staged(spark, data_dir))
+
+
+def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.layer_row_reconciliation(
+        tables.raw_counts(spark, data_dir), staged(spark, data_dir), _months(spark)
+    )
+
+
+def state_national_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    st = staged(spark, data_dir)
+    return quality.state_national_reconciliation(
+        metrics.daily_national_metrics(st), metrics.state_metrics(st)
+    )
+
+
+def daily_cfr_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+
+    return quality.daily_cfr_quartiles(staged(spark, data_dir))
+
+
+def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside by staging rules when months are staged row by row."""
+    res = clean.build_staging(tables.raw_counts(spark, data_dir), on_violation="quarantine")
+    return res.rejected.drop(S.PARTITION_COLUMN)
+
+
+# ----------------------------------------------------------------- feeds
+
+
+def _feed(spark, data_dir):
+    return tables.feed_files(spark, data_dir), tables.case_reports(spark, data_dir)
+
+
+def parse_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.sources import feed
+
+    return feed.parse_feed_lines(tables.case_reports(spark, data_dir))
+
+
+def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.sources import feed
+
+    manifest, lines = _feed(spark, data_dir)
+    feed.assert_some_file_present(manifest)
+    return feed.feed_manifest(manifest, lines)
+
+
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import quality
+    from panelmetrics.sources import feed
+
+    return quality.feed_quality(feed.parse_feed_lines(tables.case_reports(spark, data_dir)))
+
+
+def feed_file_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.plans import ingest
+
+    return ingest.feed_file_acceptance(*_feed(spark, data_dir)).drop("delivered_at")
+
+
+def raw_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.plans import ingest
+
+    return ingest.raw_rule_violations(*_feed(spark, data_dir))
+
+
+def latest_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.plans import ingest
+
+    return ingest.latest_feed_rows(*_feed(spark, data_dir))
+
+
+def upsert_outcome_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.plans import ingest
+
+    return ingest.upsert_outcome_by_file(tables.raw_counts(spark, data_dir), *_feed(spark, data_dir))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.plans import ingest
+
+    report = ingest.build_ingest_report(tables.raw_counts(spark, data_dir), *_feed(spark, data_dir))
+    return ingest.ingest_summary(report)
+
+
+# -------------------------------------------------------------- profiling
+
+
+def _parsed(spark, data_dir):
+    from panelmetrics.sources import feed
+
+    return feed.parse_feed_lines(tables.case_reports(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import profile
+
+    return profile.column_profile(_parsed(spark, data_dir), list(S.FEED_COLUMNS.values()))
+
+
+def composite_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import profile
+
+    return profile.composite_key_check(_parsed(spark, data_dir))
+
+
+def key_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelmetrics.operators import profile
+
+    return profile.key_recommendation(_parsed(spark, data_dir))
+
+
+def profile_first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` feed lines in load order (files absent from the
+    manifest last), parsed."""
+    from pyspark.sql import functions as F
+
+    from panelmetrics.operators import profile
+    from panelmetrics.sources import feed
+
+    manifest, lines = _feed(spark, data_dir)
+    with_order = lines.join(manifest.select("file_name", "delivered_at"), "file_name", "left")
+    order = [F.col("delivered_at").isNull(), F.col("delivered_at"), F.col("file_name"),
+             F.col("line_no")]
+    sample = profile.profile_sample(with_order, order, n)
+    return feed.parse_feed_lines(sample)
