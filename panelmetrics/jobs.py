@@ -10,6 +10,7 @@ take those as arguments for other choices.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from panelmetrics import schema as S
 from panelmetrics.operators import clean, metrics, views
 from panelmetrics.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Default dashboard parameters.
 RANGE_START = _dt.date(2021, 1, 20)
 RANGE_END = _dt.date(2021, 5, 10)
@@ -340,3 +343,166 @@ def profile_first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> Dat
              F.col("line_no")]
     sample = profile.profile_sample(with_order, order, n)
     return feed.parse_feed_lines(sample)
+
+
+# ------------------------------------------------------------ stored layers
+
+
+def _store(spark, label):
+    from panelmetrics.plans.layers import LayerStore
+    from panelmetrics.session import fresh_root
+
+    return LayerStore(spark, fresh_root(spark, label))
+
+
+def _ingested_store(spark, data_dir, label):
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, label)
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    manifest, lines = _feed(spark, data_dir)
+    report = refresh.ingest_into_raw(store, manifest, lines)
+    return store, report
+
+
+def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw_counts into a fresh raw layer, apply every accepted feed file
+    in delivery order, verify the load, and return the stored raw table."""
+    _, report = _ingested_store(spark, data_dir, "ingest")
+    return report.result
+
+
+def post_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post-load check of the raw layer after the feed is ingested."""
+    from panelmetrics.operators import quality
+
+    _, report = _ingested_store(spark, data_dir, "postload")
+    return quality.post_load_check(report.result)
+
+
+def raw_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw_counts into month partitions (plus the catch-all) and count
+    the rows of each stored partition."""
+    from pyspark.sql import functions as F
+
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "rawparts")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    return (
+        store.read("raw", "case_counts")
+        .groupBy(S.PARTITION_COLUMN)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+def _backfilled_store(spark, data_dir, label):
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, label)
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    refresh.backfill(store, S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH)
+    return store
+
+
+def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill 2020-01..2022-07 from raw_counts into empty tables and count
+    the rows of each table per month."""
+    from panelmetrics.plans import refresh
+
+    return refresh.table_month_counts(_backfilled_store(spark, data_dir, "backfill"))
+
+
+def restage_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every month, then rerun staging for 2021-03 alone and return
+    that month's rows afterwards."""
+    from pyspark.sql import functions as F
+
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "restage")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    refresh.restage(store, refresh.month_list(S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH))
+    try:
+        refresh.restage(store, [EXECUTION_MONTH], on_bad_month="fail")
+    except refresh.StagingRuleError as err:
+        log.warning("restage of %s failed, previous rows kept: %s", EXECUTION_MONTH, err)
+    return (
+        store.read("staging", "case_counts")
+        .where(F.col(S.PARTITION_COLUMN) == F.lit(EXECUTION_MONTH))
+        .drop(S.PARTITION_COLUMN, "id", "processed_at")
+    )
+
+
+def metrics_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three metric jobs for 2021-03 into empty tables and count each
+    table's rows per date of that month."""
+    from pyspark.sql import functions as F
+
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "monthly")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    refresh.restage(store, [EXECUTION_MONTH])
+    refresh.run_metrics(store, [EXECUTION_MONTH], mode="upsert")
+    parts = [
+        store.read("analytics", t)
+        .where(F.col(S.PARTITION_COLUMN) == F.lit(EXECUTION_MONTH))
+        .groupBy("metric_date")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(t).alias("table_name"), "metric_date", "row_count")
+        for t in refresh.METRIC_TABLES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _refreshed_store(spark, data_dir, label, county_mode):
+    from panelmetrics.plans import refresh
+
+    store = _backfilled_store(spark, data_dir, label)
+    manifest, lines = _feed(spark, data_dir)
+    refresh.incremental_refresh(store, manifest, lines, county_mode=county_mode)
+    return store
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill from raw_counts, apply the feed end to end (county metrics
+    upserted) and return the county metric table afterwards."""
+    store = _refreshed_store(spark, data_dir, "refresh", "upsert")
+    return store.read("analytics", "county_metrics").drop(S.PARTITION_COLUMN)
+
+
+def county_metrics_after_feed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As incremental_refresh, but touched county months are replaced."""
+    store = _refreshed_store(spark, data_dir, "replace", "replace")
+    return store.read("analytics", "county_metrics").drop(S.PARTITION_COLUMN)
+
+
+def _declared_store(spark, data_dir):
+    from panelmetrics.plans import refresh
+    from panelmetrics.plans.layers import LayerStore, stable_root
+
+    store = LayerStore(spark, stable_root(spark, data_dir))
+    store.declare()
+    if store.read("raw", "case_counts").isEmpty():
+        refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    return store
+
+
+def declare_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the layers (idempotently; raw_counts is the initial raw
+    content) and list every declared column."""
+    return _declared_store(spark, data_dir).describe()
+
+
+def layer_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound-parameter SQL over the declared layers: raw rows per state in a
+    date range."""
+    from panelmetrics.plans.layers import query_layers
+
+    return query_layers(
+        _declared_store(spark, data_dir),
+        "SELECT state_name, count(*) AS row_count, sum(positive_new_cases) AS new_cases "
+        "FROM raw.case_counts WHERE report_date BETWEEN :start AND :end GROUP BY state_name",
+        {"start": RANGE_START, "end": RANGE_END},
+    )

@@ -117,8 +117,11 @@ TREND_DISTRIBUTION_SQL = _ALL + "," + _HOTSPOTS.format(trend="") + """
 SELECT trend_direction, count(*) AS county_count FROM hotspots
 GROUP BY trend_direction ORDER BY county_count DESC, trend_direction"""
 
-METRIC_TABLE_SUMMARY_LATEST_SQL = _ALL + """
-SELECT 'daily_national_metrics' AS table_name, max(metric_date) AS latest_date,
-       count(*) AS row_count FROM national
-UNION ALL SELECT 'state_metrics', max(metric_date), count(*) FROM states
-UNION ALL SELECT 'county_metrics', max(metric_date), count(*) FROM counties"""
+METRIC_TABLE_SUMMARY_SQL = _ALL + """
+SELECT 'daily_national_metrics' AS table_name,
+  'National totals, 7-row averages and growth rates per day' AS description,
+  max(metric_date) AS latest_date, count(*) AS row_count FROM national
+UNION ALL SELECT 'state_metrics', 'Per-state totals, 7-row averages and daily ranks',
+  max(metric_date), count(*) FROM states
+UNION ALL SELECT 'county_metrics', 'Each day''s top counties by new cases, with trends',
+  max(metric_date), count(*) FROM counties"""

@@ -50,13 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that materialise tables write below it, so every executor sees the
     same files; a machine-local temporary folder would not survive a lost
-    executor on a cluster.
+    executor on a cluster.  When the session names no checkpoint folder, one
+    is set below the session's warehouse folder (shared storage on a cluster,
+    a local folder in local mode).
     """
     current = _configured_dir(spark)
     if not current:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; name a shared folder for the tables this job writes"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        current = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
     return current.rstrip("/")
 
 
