@@ -23,22 +23,25 @@ NULL_WARN_PCT = 10
 NEGATIVE_WARN_PCT = 5
 ANOMALY_WARN_PCT = 10
 
-# Raw layer rules, in reporting order: (name, predicate true when broken).
-RAW_RULES = (
-    ("state_name_null", F.col("state_name").isNull()),
-    ("positive_total_negative", F.col("positive_total") < 0),
-    ("death_total_negative", F.col("death_total") < 0),
-)
+
+def raw_rules() -> list[tuple[str, Column]]:
+    """Raw layer rules, in reporting order: (name, predicate true when broken)."""
+    return [
+        ("state_name_null", F.col("state_name").isNull()),
+        ("positive_total_negative", F.col("positive_total") < 0),
+        ("death_total_negative", F.col("death_total") < 0),
+    ]
 
 
 def raw_rules_broken() -> Column:
     """Array of the raw rules a parsed line breaks, in rule order."""
-    return F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in RAW_RULES]))
+    return F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in raw_rules()]))
 
 
 def breaks_raw_rule() -> Column:
+    """True when a parsed line breaks at least one raw rule."""
     cond = None
-    for _, p in RAW_RULES:
+    for _, p in raw_rules():
         p = F.coalesce(p, F.lit(False))
         cond = p if cond is None else cond | p
     return cond
