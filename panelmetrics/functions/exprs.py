@@ -115,18 +115,16 @@ def missing_to_null(cell: Column) -> Column:
 def parse_iso_date(cell: Column) -> Column:
     """The date of a ``YYYY-MM-DD`` cell that names a real calendar day, else null."""
     text = missing_to_null(cell)
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, "yyyy-MM-dd"),
-    )
+    # Shape check without a regex: every digit becomes 'd'.
+    shape = F.translate(text, "0123456789", "dddddddddd")
+    return F.when(shape == "dddd-dd-dd", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_count(cell: Column) -> Column:
     """The int of a cell made of an optional minus, digits and an optional ``.0…``.
 
-    Anything else, and values outside 32 bits, give null.
+    Anything else, and values outside 32 bits, give null.  One anchored regex
+    both validates the cell and extracts its integer part.
     """
-    text = missing_to_null(cell)
-    digits = F.regexp_extract(text, r"^(-?[0-9]+)(\.0+)?$", 1)
-    ok = text.rlike(r"^-?[0-9]+(\.0+)?$")
-    return F.when(ok, digits.try_cast("decimal(38,0)").try_cast("int"))
+    digits = F.regexp_extract(missing_to_null(cell), r"^(-?[0-9]+)(?:\.0+)?$", 1)
+    return F.when(digits != "", digits.try_cast("int"))

@@ -53,7 +53,8 @@ def _missing_headers(header: Column) -> Column:
 STATUS_ORDER = ("missing", "rejected_header", "empty", "rejected_rows", "loaded")
 
 
-def feed_file_acceptance(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def feed_file_acceptance(manifest: DataFrame, lines: DataFrame,
+                         kept: DataFrame | None = None) -> DataFrame:
     """Verdict for each listed feed file as one load unit.
 
     ``status`` is the first that applies of: 'missing' (never arrived),
@@ -61,11 +62,11 @@ def feed_file_acceptance(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     'empty' (no lines), 'rejected_rows' (a kept line breaks a raw rule),
     'loaded'.  Per-file counts are aggregates joined to the manifest.
     """
-    parsed = FD.parse_feed_lines(lines)
+    if kept is None:
+        kept = kept_lines(FD.parse_feed_lines(lines))
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
     bad = (
-        kept_lines(parsed)
-        .where(Q.breaks_raw_rule())
+        kept.where(Q.breaks_raw_rule())
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("bad_kept"))
     )
@@ -106,11 +107,17 @@ def loaded_files(acceptance: DataFrame) -> DataFrame:
     return acceptance.where(F.col("status") == "loaded").select("file_name", "delivered_at")
 
 
-def loadable_kept_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def loadable_kept_lines(manifest: DataFrame, lines: DataFrame,
+                        kept: DataFrame | None = None) -> DataFrame:
     """Kept lines of loaded files, with ``delivered_at`` and the load order
-    ``_order`` = (delivered_at, file_name, line_no)."""
-    acc = feed_file_acceptance(manifest, lines)
-    kept = kept_lines(FD.parse_feed_lines(lines))
+    ``_order`` = (delivered_at, file_name, line_no).
+
+    ``kept`` may pass in :func:`kept_lines` already computed (and persisted)
+    by the caller, so several results of one load parse the feed once.
+    """
+    if kept is None:
+        kept = kept_lines(FD.parse_feed_lines(lines))
+    acc = feed_file_acceptance(manifest, lines, kept)
     return kept.join(loaded_files(acc), "file_name", "left_semi").join(
         manifest.select("file_name", "delivered_at"), "file_name"
     ).withColumn("_order", F.struct("delivered_at", "file_name", "line_no"))
@@ -127,10 +134,10 @@ def latest_feed_rows(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_updates(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def feed_updates(manifest: DataFrame, lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Net effect of all loaded files per key: the first line's names and
     ``delivered_at`` (used only for new keys) and the last line's measures."""
-    kept = loadable_kept_lines(manifest, lines)
+    kept = loadable_kept_lines(manifest, lines, kept)
     first = F.min_by(F.struct("county_name", "state_name", "delivered_at"), F.col("_order"))
     last = F.max_by(F.struct(*S.MEASURE_COLUMNS), F.col("_order"))
     return kept.groupBy("report_date", "county_fips").agg(first.alias("_f"), last.alias("_l"))
@@ -167,14 +174,15 @@ def ingest_feed_files(raw: DataFrame, manifest: DataFrame, lines: DataFrame) ->
     return merge_measures(raw, feed_updates(manifest, lines))
 
 
-def upsert_outcome_by_file(raw: DataFrame, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def upsert_outcome_by_file(raw: DataFrame, manifest: DataFrame, lines: DataFrame,
+                           kept: DataFrame | None = None) -> DataFrame:
     """Per loaded file: kept lines, keys it inserted and keys it updated.
 
     A key is inserted by the first loaded file (in load order) that carries
     it, unless the raw table already held it.
     """
-    acc = feed_file_acceptance(manifest, lines)
-    kept = loadable_kept_lines(manifest, lines)
+    acc = feed_file_acceptance(manifest, lines, kept)
+    kept = loadable_kept_lines(manifest, lines, kept)
     per_file = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_lines"))
     first = (
         kept.groupBy("report_date", "county_fips")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,28 +45,41 @@ def month_list(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 
 def load_raw(store: LayerStore, raw: DataFrame) -> None:
     """Write raw rows into the raw layer, month by month (catch-all included)."""
-    rows = raw.select(*IG.RAW_COLUMNS)
-    store.write_months("raw", "case_counts", with_partition(rows, "raw", "case_counts"))
+    rows = with_partition(raw.select(*IG.RAW_COLUMNS), "raw", "case_counts")
+    # A bulk load lays files out by month and key: range partitioning spreads
+    # the write over all tasks while each task covers only a few months.
+    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(n, S.PARTITION_COLUMN, *S.KEY)
+    store.write_months("raw", "case_counts", rows)
 
 
 def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) -> IG.IngestReport:
     """Apply every accepted feed file to the stored raw layer.
 
-    Only the raw months holding an updated key are read, merged and
-    rewritten.  Returns the run's per-file report (lazy), whose ``result`` is
-    the stored table after the load.
+    The feed is parsed and reduced to kept lines once; that result is
+    persisted for the run (recomputed from the feed if an executor is lost)
+    and feeds the acceptance, the per-file outcome and the merge.  Only the
+    raw months holding an updated key are read, merged and rewritten.
+    Returns the run's per-file report, whose ``result`` is the stored table
+    after the load.
     """
-    updates = with_partition(IG.feed_updates(manifest, lines), "raw", "case_counts")
-    touched = updates.select(S.PARTITION_COLUMN).distinct()
-    stored = store.read_months("raw", "case_counts", touched)
-    outcome = IG.upsert_outcome_by_file(store.read("raw", "case_counts"), manifest, lines)
-    merged = IG.merge_measures(stored, updates.drop(S.PARTITION_COLUMN))
-    # Materialise the per-file outcome before the table changes under it.
-    outcome = _materialise(store, outcome, "outcome")
-    store.write_months("raw", "case_counts", with_partition(merged, "raw", "case_counts"))
+    kept = IG.kept_lines(parse_feed_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        updates = with_partition(IG.feed_updates(manifest, lines, kept), "raw", "case_counts")
+        touched = updates.select(S.PARTITION_COLUMN).distinct()
+        stored = store.read_months("raw", "case_counts", touched)
+        # Per-file outcome and verdicts, written before the table changes under them.
+        outcome = _materialise(
+            store, IG.upsert_outcome_by_file(store.read("raw", "case_counts"), manifest, lines, kept),
+            "outcome")
+        acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
+        merged = IG.merge_measures(stored, updates.drop(S.PARTITION_COLUMN))
+        store.write_months("raw", "case_counts", with_partition(merged, "raw", "case_counts"))
+    finally:
+        kept.unpersist()
     result = store.read("raw", "case_counts").drop(S.PARTITION_COLUMN)
     report = IG.IngestReport(
-        acceptance=IG.feed_file_acceptance(manifest, lines),
+        acceptance=acceptance,
         quality=Q.feed_quality(parse_feed_lines(lines)),
         outcome=outcome,
         result=result,
