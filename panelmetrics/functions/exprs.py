@@ -123,8 +123,22 @@ def parse_iso_date(cell: Column) -> Column:
 def parse_count(cell: Column) -> Column:
     """The int of a cell made of an optional minus, digits and an optional ``.0…``.
 
-    Anything else, and values outside 32 bits, give null.  One anchored regex
-    both validates the cell and extracts its integer part.
+    Anything else, and values outside 32 bits, give null.  The shape is
+    checked with plain string functions (cheaper than a regex per cell): the
+    part before the point must be digits with an optional leading minus, and
+    the part after the only point, if any, one or more zeros.
     """
-    digits = F.regexp_extract(missing_to_null(cell), r"^(-?[0-9]+)(?:\.0+)?$", 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    text = missing_to_null(cell)
+    dot = F.instr(text, ".")
+    whole = F.when(dot > 0, F.substring_index(text, ".", 1)).otherwise(text)
+    tail = F.substring_index(text, ".", -1)
+    rest = F.translate(whole, "0123456789", "")
+    digits_ok = (F.length(whole) > F.length(rest)) & (
+        (rest == "") | ((rest == "-") & whole.startswith("-"))
+    )
+    zeros_ok = (
+        (F.length(tail) > 0)
+        & (F.translate(tail, "0", "") == "")
+        & (dot + F.length(tail) == F.length(text))
+    )
+    return F.when(digits_ok & ((dot == 0) | zeros_ok), whole.try_cast("int"))

@@ -169,9 +169,10 @@ def merge_measures(target: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def ingest_feed_files(raw: DataFrame, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_feed_files(raw: DataFrame, manifest: DataFrame, lines: DataFrame,
+                      kept: DataFrame | None = None) -> DataFrame:
     """The raw table after loading every accepted feed file in delivery order."""
-    return merge_measures(raw, feed_updates(manifest, lines))
+    return merge_measures(raw, feed_updates(manifest, lines, kept))
 
 
 def upsert_outcome_by_file(raw: DataFrame, manifest: DataFrame, lines: DataFrame,
@@ -254,10 +255,13 @@ def ingest_summary(report: IngestReport) -> DataFrame:
 
 
 def build_ingest_report(raw: DataFrame, manifest: DataFrame, lines: DataFrame) -> IngestReport:
-    """All per-file results of an ingest run, lazily."""
+    """All per-file results of an ingest run, lazily.  The feed is parsed
+    and reduced to kept lines by one shared subplan."""
+    parsed = FD.parse_feed_lines(lines)
+    kept = kept_lines(parsed)
     return IngestReport(
-        acceptance=feed_file_acceptance(manifest, lines),
-        quality=Q.feed_quality(FD.parse_feed_lines(lines)),
-        outcome=upsert_outcome_by_file(raw, manifest, lines),
-        result=ingest_feed_files(raw, manifest, lines),
+        acceptance=feed_file_acceptance(manifest, lines, kept),
+        quality=Q.feed_quality(parsed),
+        outcome=upsert_outcome_by_file(raw, manifest, lines, kept),
+        result=ingest_feed_files(raw, manifest, lines, kept),
     )
