@@ -150,12 +150,15 @@ class StagingResult:
     ``staged`` carries the staging columns and ``report_month``.
     ``rejected`` has one row per breaking row with its ``broken_rules`` and
     unclamped rate.  ``left_out_months`` lists months dropped whole (empty in
-    quarantine mode).
+    quarantine mode).  ``month_status`` has one row per month with raw rows:
+    its row count and breaking rows, a cheap query that tells which months
+    will have staging rows.
     """
 
     staged: DataFrame
     rejected: DataFrame
     left_out_months: DataFrame
+    month_status: DataFrame
 
 
 def build_staging(
@@ -198,7 +201,11 @@ def build_staging(
     staged = with_surrogate_id(
         kept.withColumn("case_fatality_rate", F.col("_rate").cast("decimal(5,2)"))
     ).select(*STAGING_COLUMNS, S.PARTITION_COLUMN)
-    return StagingResult(staged=staged, rejected=rejected, left_out_months=left_out)
+    status = cleaned.groupBy(S.PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_broken").alias("broken_rows")
+    )
+    return StagingResult(staged=staged, rejected=rejected, left_out_months=left_out,
+                         month_status=status)
 
 
 def staging_rows(raw: DataFrame, first_month: _dt.date = S.DEFAULT_FIRST_MONTH,

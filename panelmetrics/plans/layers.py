@@ -171,15 +171,22 @@ class LayerStore:
         target = f"{self.path(layer, table)}/{S.PARTITION_COLUMN}={month.isoformat()}"
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
 
-    def replace_months(self, layer: str, table: str, df: DataFrame, months: list[_dt.date]) -> None:
+    def replace_months(self, layer: str, table: str, df: DataFrame, months: list[_dt.date],
+                       present: set[_dt.date] | None = None) -> None:
         """Replace the listed months with the rows of ``df`` in them; a listed
-        month without rows ends up empty (as a delete-then-insert would)."""
+        month without rows ends up empty (as a delete-then-insert would).
+
+        ``present`` may name the months known to have rows (callers often
+        know it from a cheaper query); otherwise it is computed from ``df``.
+        """
         month_set = [_dt.date(m.year, m.month, 1) for m in months]
         rows = df.where(F.col(S.PARTITION_COLUMN).isin(month_set))
-        present = {
-            r[0] for r in rows.select(S.PARTITION_COLUMN).distinct().collect()
-        }  # at most len(months) rows
-        self.write_months(layer, table, rows)
+        if present is None:
+            present = {
+                r[0] for r in rows.select(S.PARTITION_COLUMN).distinct().collect()
+            }  # at most len(months) rows
+        if present & set(month_set):
+            self.write_months(layer, table, rows)
         for m in month_set:
             if m not in present and self._exists(
                 f"{self.path(layer, table)}/{S.PARTITION_COLUMN}={m.isoformat()}"

@@ -132,13 +132,15 @@ def restage(store: LayerStore, months: list[_dt.date], now: Column | None = None
     raw = store.read("raw", "case_counts")
     res = clean.build_staging(raw, months[0], months[-1], now=now)
     staged = res.staged.where(F.col(S.PARTITION_COLUMN).isin(months))
-    bad = {r[0] for r in res.left_out_months.collect()} & set(months)  # <= len(months) rows
+    status = res.month_status.where(F.col(S.PARTITION_COLUMN).isin(months)).collect()  # <= len(months)
+    bad = {r[0] for r in status if r["broken_rows"] > 0}
+    present = {r[0] for r in status if r["broken_rows"] == 0}
     if bad:
         log.warning("staging rules broken; months left out: %s", sorted(bad))
         if on_bad_month == "fail":
             raise StagingRuleError(f"staging rules broken in {sorted(bad)}")
     keep = [m for m in months if not (on_bad_month == "keep" and m in bad)]
-    store.replace_months("staging", "case_counts", staged, keep)
+    store.replace_months("staging", "case_counts", staged, keep, present=present)
     return res
 
 
@@ -169,11 +171,15 @@ def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert",
     months = sorted({_dt.date(m.year, m.month, 1) for m in months})
     staging = store.read("staging", "case_counts").where(F.col(S.PARTITION_COLUMN).isin(months))
     rows = metric_rows(staging, k, now=now)
+    present = None
+    if mode == "replace":
+        # Months with staging rows are the months with metric rows.
+        present = {r[0] for r in staging.select(S.PARTITION_COLUMN).distinct().collect()}
     for name in tables:
         if mode == "upsert":
             store.upsert("analytics", name, rows[name])
         else:
-            store.replace_months("analytics", name, rows[name], months)
+            store.replace_months("analytics", name, rows[name], months, present=present)
 
 
 # ----------------------------------------------------------------- backfill
@@ -223,7 +229,7 @@ def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
         if stage not in done:
             if stage == "staging":
                 res = restage(store, months, now=now)
-                left_out = sorted(r[0] for r in res.left_out_months.collect())
+                left_out = sorted(r[0] for r in res.month_status.where("broken_rows > 0").collect())
             else:
                 run_metrics(store, months, mode="replace", k=k, tables=(stage,), now=now)
             _mark_done(store, stage, months[0], months[-1])
