@@ -53,23 +53,38 @@ def _drop_month(df: DataFrame) -> DataFrame:
 
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows of every month that passes the staging rules."""
-    return _drop_month(staged(spark, data_dir))
+    """Stage raw_counts month by month into a fresh staging table (months
+    breaking a rule left out, their breaking rows kept in the reject table)
+    and return the stored staging rows."""
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "staging")
+    refresh.stage_rows(store, tables.raw_counts(spark, data_dir))
+    return _drop_month(store.read("staging", "case_counts"))
+
+
+def _stored_metric(spark, data_dir, table, rows):
+    store = _store(spark, table)
+    store.upsert("analytics", table, rows)
+    return _drop_month(store.read("analytics", table))
 
 
 def daily_national_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One national metric row per staged date."""
-    return _drop_month(_national(spark, data_dir))
+    """Upsert one national metric row per staged date into a fresh national
+    table and return the table."""
+    return _stored_metric(spark, data_dir, "daily_national_metrics", _national(spark, data_dir))
 
 
 def state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One metric row per staged date and state."""
-    return _drop_month(_states(spark, data_dir))
+    """Upsert one metric row per staged date and state into a fresh state
+    table and return the table."""
+    return _stored_metric(spark, data_dir, "state_metrics", _states(spark, data_dir))
 
 
 def county_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's top 100 counties, ties included, with averages and trends."""
-    return _drop_month(_counties(spark, data_dir))
+    """Upsert each date's top 100 counties (ties included, with averages and
+    trends) into a fresh county table and return the table."""
+    return _stored_metric(spark, data_dir, "county_metrics", _counties(spark, data_dir))
 
 
 def national_metrics_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +253,13 @@ def daily_cfr_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows set aside by staging rules when months are staged row by row."""
-    res = clean.build_staging(tables.raw_counts(spark, data_dir), on_violation="quarantine")
-    return res.rejected.drop(S.PARTITION_COLUMN)
+    """Stage every month row by row: valid rows go to staging, rows breaking
+    a rule to the reject table, which is returned."""
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "quarantine")
+    refresh.stage_rows(store, tables.raw_counts(spark, data_dir), on_violation="quarantine")
+    return _drop_month(refresh.read_rejects(store))
 
 
 # ----------------------------------------------------------------- feeds

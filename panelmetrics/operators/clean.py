@@ -213,3 +213,26 @@ def staging_rows(raw: DataFrame, first_month: _dt.date = S.DEFAULT_FIRST_MONTH,
                  now: Column | None = None) -> DataFrame:
     """Shortcut: the staged rows of :func:`build_staging` in default mode."""
     return build_staging(raw, first_month, last_month, now=now).staged
+
+
+def rename_project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the mapped columns only, renamed, in the mapping's order."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def dedupe_keep_last(df: DataFrame, key, order) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` value.
+
+    A ``max_by`` aggregate, so copies of a key are combined on the map side
+    before the shuffle (a key holding a third of all rows is no hot spot).
+    ``order`` should be unique within a key; ties keep any one of the tied
+    rows.
+    """
+    key = list(key)
+    order_col = F.col(order) if isinstance(order, str) else order
+    values = [c for c in df.columns if c not in key]
+    return (
+        df.groupBy(*key)
+        .agg(F.max_by(F.struct(*values), order_col).alias("_last"))
+        .select(*key, "_last.*")
+    )

@@ -247,3 +247,42 @@ def daily_cfr_quartiles(staging: DataFrame, accuracy: int = 10_000) -> DataFrame
             "max_rate",
         )
     )
+
+
+class ConstraintViolation(RuntimeError):
+    """Raised when a batch breaks a constraint and violations fail the batch."""
+
+
+def enforce_constraints(df: DataFrame, rules: list[tuple[str, Column]], key=None,
+                        on_violation: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Check not-null, range and length ``rules`` (name, predicate true when
+    broken) and, with ``key``, uniqueness of the key.
+
+    Returns ``(valid, rejected)``; ``rejected`` carries ``broken_rules``.
+    With ``on_violation='fail'`` one bad row fails the whole batch before
+    anything is written (a one-row check); ``'quarantine'`` returns both
+    sides.  A rule that evaluates to null passes, as an SQL CHECK does.
+    Duplicate keys are found with an aggregate joined back, not a window, so
+    a key holding a third of all rows does not land in one task.
+    """
+    if on_violation not in ("fail", "quarantine"):
+        raise ValueError("on_violation must be 'fail' or 'quarantine'")
+    checks = [F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules]
+    marked = df
+    if key:
+        key = list(key)
+        dups = (
+            df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+            .select(*key, F.lit(True).alias("_dup"))
+        )
+        marked = df.join(dups, key, "left")
+        checks.append(F.when(F.col("_dup"), F.lit("duplicate_key")))
+    marked = marked.withColumn("broken_rules", F.array_compact(F.array(*checks)))
+    bad = F.size("broken_rules") > 0
+    cols = df.columns
+    valid = marked.where(~bad).select(*cols)
+    rejected = marked.where(bad).select(*cols, "broken_rules")
+    if on_violation == "fail" and not rejected.limit(1).isEmpty():
+        example = rejected.first()
+        raise ConstraintViolation(f"constraint broken: {example['broken_rules']} in {example}")
+    return valid, rejected

@@ -144,6 +144,46 @@ def restage(store: LayerStore, months: list[_dt.date], now: Column | None = None
     return res
 
 
+REJECTS_TABLE = "case_counts_rejects"
+
+
+def stage_rows(store: LayerStore, raw: DataFrame, first: _dt.date = S.DEFAULT_FIRST_MONTH,
+               last: _dt.date = S.DEFAULT_LAST_MONTH, on_violation: str = "exclude_month",
+               now: Column | None = None) -> clean.StagingResult:
+    """Clean ``raw`` (any raw DataFrame) into the store's staging months.
+
+    Every month from ``first`` to ``last`` is replaced as a unit.  In the
+    default mode a month breaking a staging rule is left out (it ends up
+    empty); with ``on_violation='quarantine'`` only its breaking rows are
+    set aside.  Either way the breaking rows, with the rules they break, are
+    written to the staging layer's reject table for review.
+    """
+    months = month_list(first, last)
+    res = clean.build_staging(raw, first, last, now=now, on_violation=on_violation)
+    status = res.month_status.collect()  # one row per month with raw rows
+    if on_violation == "quarantine":
+        present = {r[0] for r in status if r["rows"] > r["broken_rows"]}
+    else:
+        present = {r[0] for r in status if r["broken_rows"] == 0}
+        bad = sorted(r[0] for r in status if r["broken_rows"] > 0)
+        if bad:
+            log.warning("staging rules broken; months left out: %s", bad)
+    store.replace_months("staging", "case_counts", res.staged, months, present=present)
+    res.rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        S.PARTITION_COLUMN).parquet(f"{store.path('staging', REJECTS_TABLE)}")
+    return res
+
+
+def read_rejects(store: LayerStore) -> DataFrame:
+    """Rows set aside by staging rules, with the rules each breaks."""
+    path = store.path("staging", REJECTS_TABLE)
+    if not store._exists(path):
+        schema = "report_date date, county_fips string, broken_rules array<string>, " \
+                 "case_fatality_rate decimal(14,2), report_month date"
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ metrics
 
 

@@ -7,7 +7,7 @@ tokens and unparsable values into nulls, all with built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmetrics import schema as S
@@ -53,28 +53,64 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
-    """Scan headered feed CSVs with every cell as text.
-
-    Columns bind by header name (an explicit schema would bind by position,
-    and headers come in different orders).  ``file_name`` is the file's path
-    and ``line_order`` orders the lines of one file as they were written:
-    the split's byte offset, then the row's position within its split.
-    Quoted line breaks are not supported, so files still split across tasks.
+    """Scan headered feed CSVs, binding each file's cells by its own header.
+
+    Files name their columns in different orders, and Spark's CSV reader
+    binds every file by the first header's positions, so files are read as
+    text lines instead.  Each line gets its ``line_no`` within its file
+    (the header is line 1) without a per-file window: lines are counted per
+    input split, a running sum over the splits of a file (one row per split)
+    gives each split's first line, and a line's position inside its split
+    comes from its row id.  Each file's header line is then joined to its
+    lines, every line is split on separators outside double quotes (quoted
+    cells are unquoted and doubled quotes undone), and the required columns
+    are taken at their positions in that file's header (null when the
+    header lacks one).
+
+    Output: ``file_name``, ``line_no`` and the required feed columns as
+    text.  Quoted line breaks are not supported, so files still split
+    across tasks.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("sep", sep)
-        .csv(paths)
-    )
-    return df.select(
-        "*",
+    from pyspark.sql import Window
+
+    text = spark.read.text(paths).select(
+        F.col("value"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        ).alias("line_order"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    splits = text.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = text.join(splits, ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
+        "value",
+    )
+    headers = numbered.where(F.col("line_no") == 1).select(
+        "file_name", F.split(F.col("value"), sep, -1).alias("_names"))
+    lines = numbered.where(F.col("line_no") > 1).join(headers, "file_name")
+    # Split on separators outside double quotes, then unquote quoted cells.
+    outside_quotes = f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    cells = lines.select(
+        "file_name",
+        "line_no",
+        F.split(F.col("value"), outside_quotes, -1).alias("_cells"),
+        *[F.array_position(F.col("_names"), F.lit(h)).cast("int").alias(f"_p{i}")
+          for i, h in enumerate(S.REQUIRED_HEADERS)],
+    )
+
+    def field(i: int) -> Column:
+        raw = F.when(F.col(f"_p{i}") > 0, F.element_at(F.col("_cells"), F.col(f"_p{i}")))
+        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+        unquoted = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
+        return F.when(quoted, unquoted).otherwise(raw)
+
+    return cells.select(
+        "file_name", "line_no", *[field(i).alias(h) for i, h in enumerate(S.REQUIRED_HEADERS)]
     )
 
 
