@@ -86,15 +86,16 @@ def _plan(df):
 
 
 def test_county_top_k_is_a_group_limit(spark, small_dir):
-    plan = _plan(jobs.county_metrics(spark, small_dir))
+    plan = _plan(metrics.county_metrics(jobs.staged(spark, small_dir)))
     assert "WindowGroupLimit" in plan
 
 
 def test_no_python_evaluation_and_pruned_scan(spark, small_dir):
-    for name in ("daily_national_metrics", "county_metrics", "ingest_summary", "column_profile"):
+    for name in ("county_hotspots", "state_series_default_top10", "ingest_summary", "column_profile",
+                 "latest_feed_rows"):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-    plan = _plan(jobs.daily_national_metrics(spark, small_dir))
+    plan = _plan(metrics.daily_national_metrics(jobs.staged(spark, small_dir)))
     assert "PushedFilters: [IsNotNull(report_date), GreaterThanOrEqual(report_date,2020-01-01)" in plan
     assert "ingested_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
