@@ -525,3 +525,33 @@ def layer_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "FROM raw.case_counts WHERE report_date BETWEEN :start AND :end GROUP BY state_name",
         {"start": RANGE_START, "end": RANGE_END},
     )
+
+
+# ------------------------------------------------------------ chart data
+
+
+def _selection_states(selection: DataFrame) -> list[str]:
+    """Names in a state selection (at most the ten default states or the
+    user's explicit list)."""
+    return sorted(r[0] for r in selection.select("state_name").distinct().collect())
+
+
+def state_cases_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date × state matrix of new cases for the default selection over the
+    default range; dates a state did not report are 0."""
+    selection = state_series_default_top10(spark, data_dir)
+    return views.pivot_by_state(selection, "new_cases", _selection_states(selection))
+
+
+def state_cases_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State × date matrix of new cases for the default selection; gaps stay
+    null.  The date columns are the range's calendar days."""
+    selection = state_series_default_top10(spark, data_dir)
+    days = (RANGE_END - RANGE_START).days
+    dates = [RANGE_START + _dt.timedelta(days=i) for i in range(days + 1)]
+    return views.cases_heatmap(selection, dates)
+
+
+def hotspot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot table as displayed: retitled columns and trend arrows."""
+    return views.hotspot_detail(county_hotspots(spark, data_dir))
