@@ -219,6 +219,7 @@ class IngestReport:
     quality: DataFrame
     outcome: DataFrame
     result: DataFrame
+    updated_months: list | None = None
 
 
 def ingest_summary(report: IngestReport) -> DataFrame:

@@ -196,3 +196,22 @@ SELECT count(*) AS row_count,
   count(*) FILTER (WHERE report_date IS NULL OR county_fips IS NULL) AS null_key_rows,
   min(report_date) AS min_report_date, max(report_date) AS max_report_date
 FROM ingested"""
+
+INGEST_SUMMARY_SQL = f"""
+WITH acc AS ({FEED_FILE_ACCEPTANCE_SQL}),
+q AS ({FEED_QUALITY_BY_FILE_SQL}),
+o AS ({UPSERT_OUTCOME_BY_FILE_SQL}),
+r AS ({INGEST_FEED_FILES_SQL})
+SELECT
+  (SELECT count(*) FILTER (WHERE status = 'loaded') FROM acc) AS files_loaded,
+  (SELECT count(*) FILTER (WHERE status IN ('rejected_header', 'rejected_rows')) FROM acc)
+    AS files_rejected,
+  (SELECT count(*) FILTER (WHERE status = 'missing') FROM acc) AS files_missing,
+  (SELECT count(*) FILTER (WHERE status = 'empty') FROM acc) AS files_empty,
+  (SELECT CAST(coalesce(sum(null_key_cells), 0) AS BIGINT) FROM q) AS null_key_cells,
+  (SELECT CAST(coalesce(sum(negative_cells), 0) AS BIGINT) FROM q) AS negative_cells,
+  (SELECT CAST(coalesce(sum(duplicate_lines), 0) AS BIGINT) FROM q) AS duplicate_lines,
+  (SELECT CAST(coalesce(sum(kept_lines), 0) AS BIGINT) FROM o) AS lines_upserted,
+  (SELECT CAST(coalesce(sum(inserted), 0) AS BIGINT) FROM o) AS rows_inserted,
+  (SELECT CAST(coalesce(sum(updated), 0) AS BIGINT) FROM o) AS rows_updated,
+  (SELECT count(*) FROM r) AS final_rows"""

@@ -73,6 +73,10 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
             store, IG.upsert_outcome_by_file(store.read("raw", "case_counts"), manifest, lines, kept),
             "outcome")
         acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
+        # Calendar months of the updated keys (one row per month).
+        updated_months = sorted(
+            r[0] for r in updates.select(X.month_start(F.col("report_date"))).distinct().collect()
+        )
         merged = IG.merge_measures(stored, updates.drop(S.PARTITION_COLUMN))
         store.write_months("raw", "case_counts", with_partition(merged, "raw", "case_counts"))
     finally:
@@ -83,6 +87,7 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
         quality=Q.feed_quality(parse_feed_lines(lines)),
         outcome=outcome,
         result=result,
+        updated_months=updated_months,
     )
     Q.verify_load(Q.post_load_check(result))
     return report
@@ -301,14 +306,18 @@ def table_month_counts(store: LayerStore) -> DataFrame:
 
 def incremental_refresh(store: LayerStore, manifest: DataFrame, lines: DataFrame,
                         county_mode: str = "upsert", k: int = 100,
-                        now: Column | None = None) -> list[_dt.date]:
+                        now: Column | None = None,
+                        first: _dt.date = S.DEFAULT_FIRST_MONTH,
+                        last: _dt.date = S.DEFAULT_LAST_MONTH) -> list[_dt.date]:
     """Ingest the feed into raw, restage the touched months and refresh their
     metrics.  National and state tables are upserted; the county table is
     upserted (default) or, with ``county_mode='replace'``, has each touched
-    month replaced.  Other months are left as they were.  Returns the
-    touched months."""
-    months = sorted(r[0] for r in touched_months(manifest, lines).collect())  # calendar months only
-    ingest_into_raw(store, manifest, lines)
+    month replaced.  Touched months are the calendar months in
+    ``first``..``last`` holding an updated key; other months are left as
+    they were.  Returns the touched months."""
+    report = ingest_into_raw(store, manifest, lines)
+    months = [m for m in report.updated_months
+              if _dt.date(first.year, first.month, 1) <= m <= _dt.date(last.year, last.month, 1)]
     if not months:
         return months
     restage(store, months, now=now)
