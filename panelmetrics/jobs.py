@@ -36,16 +36,20 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.staging_rows(tables.raw_counts(spark, data_dir))
 
 
+# Metric tables computed in memory for the dashboard jobs.  They are not
+# stored, so they carry no partition column for the views to prune on.
+
+
 def _national(spark, data_dir):
-    return metrics.daily_national_metrics(staged(spark, data_dir))
+    return metrics.daily_national_metrics(staged(spark, data_dir)).drop(S.PARTITION_COLUMN)
 
 
 def _states(spark, data_dir):
-    return metrics.state_metrics(staged(spark, data_dir))
+    return metrics.state_metrics(staged(spark, data_dir)).drop(S.PARTITION_COLUMN)
 
 
 def _counties(spark, data_dir):
-    return metrics.county_metrics(staged(spark, data_dir))
+    return metrics.county_metrics(staged(spark, data_dir)).drop(S.PARTITION_COLUMN)
 
 
 def _drop_month(df: DataFrame) -> DataFrame:
@@ -64,8 +68,10 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_metric(spark, data_dir, table, rows):
+    from panelmetrics.plans.layers import with_partition
+
     store = _store(spark, table)
-    store.upsert("analytics", table, rows)
+    store.upsert("analytics", table, with_partition(rows, "analytics", table))
     return _drop_month(store.read("analytics", table))
 
 

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmetrics import schema as S
 from panelmetrics.functions import exprs as X
 from panelmetrics.operators.clean import date_range_slice
 
@@ -36,7 +37,17 @@ HOTSPOT_COLUMNS = [
 
 
 def latest_snapshot(df: DataFrame, date_col: str = "metric_date") -> DataFrame:
-    """Rows at the table's greatest date (a scalar subquery, run once)."""
+    """Rows at the table's greatest date (a scalar subquery, run once).
+
+    On a month-partitioned table the latest month is found first from the
+    partition column, and the date search and the rows read stay inside
+    that month's partition (plus a catch-all partition, whose month is
+    null, if the table has one).
+    """
+    if S.PARTITION_COLUMN in df.columns:
+        month = F.col(S.PARTITION_COLUMN)
+        latest_month = df.select(F.max(S.PARTITION_COLUMN)).scalar()
+        df = df.where((month == latest_month) | month.isNull())
     latest = df.select(F.max(date_col)).scalar()
     return df.where(F.col(date_col) == latest)
 
@@ -98,8 +109,12 @@ def trailing_days(national: DataFrame, days: int = 30) -> DataFrame:
     """National new cases and 7-row average from the greatest date minus
     ``days`` on (so up to ``days + 1`` dates), whatever range is chosen."""
     latest = national.select(F.max("metric_date")).scalar()
+    since = F.date_sub(latest, days)
+    rows = national.where(F.col("metric_date") >= since)
+    if S.PARTITION_COLUMN in national.columns:
+        rows = rows.where(F.col(S.PARTITION_COLUMN) >= F.trunc(since, "month"))
     return (
-        national.where(F.col("metric_date") >= F.date_sub(latest, days))
+        rows
         .select("metric_date", "new_cases_total", "cases_7day_avg")
         .orderBy("metric_date")
     )

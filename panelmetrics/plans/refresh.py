@@ -67,10 +67,12 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
     try:
         updates = with_partition(IG.feed_updates(manifest, lines, kept), "raw", "case_counts")
         touched = updates.select(S.PARTITION_COLUMN).distinct()
+        # Every updated key lies in a touched month, so the stored keys of
+        # those months are all the outcome needs to tell inserts from updates.
         stored = store.read_months("raw", "case_counts", touched)
         # Per-file outcome and verdicts, written before the table changes under them.
         outcome = _materialise(
-            store, IG.upsert_outcome_by_file(store.read("raw", "case_counts"), manifest, lines, kept),
+            store, IG.upsert_outcome_by_file(stored, manifest, lines, kept),
             "outcome")
         acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
         # Calendar months of the updated keys (one row per month).

@@ -105,3 +105,16 @@ def test_stored_layer_prunes_months(spark, small_dir):
     df = clean.month_slice(store.read("raw", "case_counts"), dt.date(2021, 3, 1), dt.date(2021, 3, 1))
     plan = _plan(df)
     assert "PartitionFilters" in plan and "report_month" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_latest_snapshot_prunes_to_latest_month(spark, small_dir):
+    from panelmetrics.operators import views
+
+    store = _loaded_store(spark, small_dir, "latest")
+    latest = views.latest_snapshot(store.read("raw", "case_counts"), "report_date")
+    plan = _plan(latest)
+    part = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "report_month" in part and "subquery" in part.lower()
+    want = tables.raw_counts(spark, small_dir).agg(F.max("report_date")).first()[0]
+    dates = {r[0] for r in latest.select("report_date").distinct().collect()}
+    assert dates == {want}
