@@ -508,7 +508,7 @@ def _declared_store(spark, data_dir):
     from panelmetrics.plans.layers import LayerStore, stable_root
 
     store = LayerStore(spark, stable_root(spark, data_dir))
-    store.declare()
+    store.declare(repoint=True)
     if store.read("raw", "case_counts").isEmpty():
         refresh.load_raw(store, tables.raw_counts(spark, data_dir))
     return store

@@ -71,11 +71,13 @@ class LayerStore:
 
     # ---------------------------------------------------------- catalog
 
-    def declare(self) -> None:
+    def declare(self, repoint: bool = False) -> None:
         """Idempotently declare the namespaces and the five tables.
 
-        Existing tables and their data are left untouched; a table already
-        declared at another location is an error rather than a silent switch.
+        Existing tables and their data are left untouched.  A table already
+        declared at another location is an error, unless ``repoint`` is set:
+        then its catalog entry (an external table, so no data is touched) is
+        replaced by one at this store's location.
         """
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
@@ -84,9 +86,13 @@ class LayerStore:
             location = self.path(layer, table)
             if self.spark.catalog.tableExists(f"{layer}.{table}"):
                 current = self._location(layer, table)
-                if current and current.rstrip("/").split(":", 1)[-1] != location.split(":", 1)[-1]:
+                same = not current or (
+                    current.rstrip("/").split(":", 1)[-1] == location.split(":", 1)[-1])
+                if same:
+                    continue
+                if not repoint:
                     raise ValueError(f"{name} is already declared at {current}")
-                continue
+                self.spark.sql(f"DROP TABLE {name}")
             cols = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema(layer, table).fields
             )
@@ -220,5 +226,5 @@ def stable_root(spark: SparkSession, data_dir: str, label: str = "layers") -> st
 def query_layers(store: LayerStore, sql: str, params: dict | None = None) -> DataFrame:
     """Run caller-supplied SQL over the declared layers with bound named
     parameters (``:name``); values are never spliced into the text."""
-    store.declare()
+    store.declare(repoint=True)
     return store.spark.sql(sql, args=params or {})

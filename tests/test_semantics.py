@@ -209,3 +209,29 @@ def test_upsert_and_replace_months(spark):
     store.replace_months("analytics", "county_metrics", empty, [D(2020, 1, 1)])
     names = sorted(r["county_name"] for r in store.read("analytics", "county_metrics").collect())
     assert names == ["Feb"]
+
+
+def test_feed_measurements_and_key_check_on_five_lines(spark):
+    # Made-up feed lines: a repeated key, a blank and a token county id, a
+    # line with neither key part.
+    cols = ["file_name", "line_no", *S.REQUIRED_HEADERS]
+    rows = [
+        ("f.csv", 2, "2020-03-01", "01001", "A", "S", "5", "5", "0", "0", "src"),
+        ("f.csv", 3, "2020-03-01", "01001", "A", "S", "7", "7", "-1", "0", "src"),
+        ("f.csv", 4, "2020-03-01", "", "B", "S", "1", "1", "0", "0", "src"),
+        ("f.csv", 5, "2020-03-01", "NA", "C", "S", "-2", "1", "0", "0", "src"),
+        ("f.csv", 6, "", "", "D", "S", "3", "3", "0", "0", "src"),
+    ]
+    parsed = feed.parse_feed_lines(spark.createDataFrame(rows, cols))
+    from panelmetrics.operators import profile, quality
+
+    q = quality.feed_quality(parsed).first()
+    assert (q["null_key_cells"], q["negative_cells"], q["duplicate_lines"]) == (4, 2, 2)
+    assert q["null_pct"] == Decimal("40.00") and q["negative_pct"] == Decimal("20.00")
+    assert q["null_warning"] and q["negative_warning"]
+    kept = ingest.kept_lines(parsed).collect()
+    assert len(kept) == 1 and kept[0]["line_no"] == 3 and kept[0]["county_fips"] == "01001"
+    check = {r["key_name"]: r for r in profile.composite_key_check(parsed).collect()}
+    k = check["report_date + county_fips"]
+    assert (k["rows_with_null"], k["distinct_combinations"], k["duplicates"], k["verdict"]) == (
+        3, 3, 1, "not_key")
