@@ -13,14 +13,9 @@ from panelmetrics import schema as S
 
 
 def _exact_quotient(num: Column, den: Column) -> Column:
-    """``num div den`` for non-negative longs and a positive divisor, exactly.
-
-    The remainder is removed first, so the decimal division below has no
-    fractional part to round.
-    """
-    rem = F.pmod(num, den)
-    q = (num - rem).cast("decimal(38,0)") / den.cast("decimal(38,0)")
-    return q.cast("long")
+    """``num div den`` for non-negative longs and a positive divisor: Spark's
+    integral division, exact in 64-bit integers."""
+    return F.call_function("div", num, den)
 
 
 def ratio(num: Column, den: Column, precision: int = 10, scale: int = 2) -> Column:
@@ -36,7 +31,9 @@ def ratio(num: Column, den: Column, precision: int = 10, scale: int = 2) -> Colu
     unit = 10**scale
     q = _exact_quotient(F.abs(n) * (2 * unit) + d, d * 2)
     signed = F.when(n < 0, -q).otherwise(q)
-    return (signed.cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal({precision},{scale})")
+    # A long count of 10^-scale units, read as a decimal with that scale.
+    return (signed.cast(f"decimal({precision + scale},0)") / F.lit(unit)).cast(
+        f"decimal({precision},{scale})")
 
 
 def hundredths(rate: Column) -> Column:

@@ -159,6 +159,7 @@ class StagingResult:
     rejected: DataFrame
     left_out_months: DataFrame
     month_status: DataFrame
+    left_out: list | None = None
 
 
 def build_staging(

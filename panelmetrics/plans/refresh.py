@@ -148,6 +148,7 @@ def restage(store: LayerStore, months: list[_dt.date], now: Column | None = None
             raise StagingRuleError(f"staging rules broken in {sorted(bad)}")
     keep = [m for m in months if not (on_bad_month == "keep" and m in bad)]
     store.replace_months("staging", "case_counts", staged, keep, present=present)
+    res.left_out = sorted(bad)
     return res
 
 
@@ -205,7 +206,8 @@ def metric_rows(staging: DataFrame, k: int = 100, window_scope: str = "month",
 
 
 def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert", k: int = 100,
-                tables=METRIC_TABLES, now: Column | None = None) -> None:
+                tables=METRIC_TABLES, now: Column | None = None,
+                present: set[_dt.date] | None = None) -> None:
     """Recompute the metric tables for the listed months from stored staging.
 
     Windows see only the listed months' rows (month-scoped windows restart
@@ -218,8 +220,7 @@ def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert",
     months = sorted({_dt.date(m.year, m.month, 1) for m in months})
     staging = store.read("staging", "case_counts").where(F.col(S.PARTITION_COLUMN).isin(months))
     rows = metric_rows(staging, k, now=now)
-    present = None
-    if mode == "replace":
+    if mode == "replace" and present is None:
         # Months with staging rows are the months with metric rows.
         present = {r[0] for r in staging.select(S.PARTITION_COLUMN).distinct().collect()}
     for name in tables:
@@ -231,32 +232,31 @@ def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert",
 
 # ----------------------------------------------------------------- backfill
 
-_PROGRESS = T.StructType(
-    [T.StructField("stage", T.StringType()), T.StructField("first_month", T.DateType()),
-     T.StructField("last_month", T.DateType())]
-)
 BACKFILL_STAGES = ("staging",) + METRIC_TABLES
 
 
-def _progress_path(store: LayerStore) -> str:
-    return f"{store.root}/_backfill_progress"
+def _progress_dir(store: LayerStore, first: _dt.date, last: _dt.date) -> str:
+    return f"{store.root}/_backfill_progress/{first.isoformat()}_{last.isoformat()}"
+
+
+def _fs(store: LayerStore, path: str):
+    jvm = store.spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _done_stages(store: LayerStore, first: _dt.date, last: _dt.date) -> set[str]:
-    if not store._exists(_progress_path(store)):
+    """Stages already finished for this month range (one marker file each)."""
+    path, fs = _fs(store, _progress_dir(store, first, last))
+    if not fs.exists(path):
         return set()
-    rows = (
-        store.spark.read.schema(_PROGRESS).parquet(_progress_path(store))
-        .where((F.col("first_month") == F.lit(first)) & (F.col("last_month") == F.lit(last)))
-        .select("stage").collect()
-    )  # at most one row per stage
-    return {r[0] for r in rows}
+    return {status.getPath().getName() for status in fs.listStatus(path)}
 
 
 def _mark_done(store: LayerStore, stage: str, first: _dt.date, last: _dt.date) -> None:
-    store.spark.createDataFrame([(stage, first, last)], _PROGRESS).write.mode("append").parquet(
-        _progress_path(store)
-    )
+    """Record a finished stage with an empty marker file in the shared folder."""
+    path, fs = _fs(store, f"{_progress_dir(store, first, last)}/{stage}")
+    fs.create(path, True).close()
 
 
 def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
@@ -272,13 +272,18 @@ def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
     months = month_list(first, last)
     done = _done_stages(store, months[0], months[-1])
     left_out: list[_dt.date] = []
+    present = None
     for stage in BACKFILL_STAGES:
         if stage not in done:
             if stage == "staging":
-                res = restage(store, months, now=now)
-                left_out = sorted(r[0] for r in res.month_status.where("broken_rows > 0").collect())
+                left_out = restage(store, months, now=now).left_out
             else:
-                run_metrics(store, months, mode="replace", k=k, tables=(stage,), now=now)
+                if present is None:
+                    staged = store.read("staging", "case_counts").where(
+                        F.col(S.PARTITION_COLUMN).isin(months))
+                    present = {r[0] for r in staged.select(S.PARTITION_COLUMN).distinct().collect()}
+                run_metrics(store, months, mode="replace", k=k, tables=(stage,), now=now,
+                            present=present)
             _mark_done(store, stage, months[0], months[-1])
         if stop_after == stage:
             break
