@@ -27,6 +27,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def if_small(df: DataFrame, rows: int = 50_000) -> DataFrame:
+    """``df``, marked for broadcast if it has no more than ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
     """All rows if there are at most ``rows``, else about that many, picked by
     a hash of ``key`` so that reruns pick the same ones."""

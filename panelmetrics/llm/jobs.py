@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmetrics.llm import mixing, simhash, urls
+from panelmetrics.llm import decontamination, mixing, pii, simhash, toxicity, urls
 from panelmetrics.llm.common import read
 
+#: Documents that score this much count as toxic.
+TOXIC_SCORE = 0.3
+
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a mix of the sources by weight."""
@@ -23,3 +26,36 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge_urls(read(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans as text."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+    kinds = F.array(*(F.lit(kind) for kind in pii.KINDS))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] < pii.KINDS.index("term"))
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, whose labels no model sees."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels that are not held out."""
+    labels = read(spark, data_dir, "labels").filter(~is_held_out())
+    scored = toxicity.score_toxicity(read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place."""
+    return decontamination.find_benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
