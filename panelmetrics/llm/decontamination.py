@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmetrics.llm.grams import folded, gram_hashes
+
 #: Characters per gram; a power of two.
 GRAM = 8
 #: Edits allowed per character of a benchmark item.
@@ -17,36 +19,9 @@ EDIT_RATE = 0.1
 BLOCK_CHARS = 1_000_000
 #: Characters of a document hashed at a time.
 CHUNK = 1 << 20
-BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 22
 
 
-def lower_table(size: int = 0x600) -> np.ndarray:
-    """Code points by code point: letters in lower case, white space as a blank."""
-    table = np.arange(size, dtype=np.uint32)
-    for code in range(size):
-        small = chr(code).lower()
-        table[code] = 32 if chr(code).isspace() else ord(small) if len(small) == 1 else code
-    return table
-
-
-LOWER = lower_table()
-
-
-def folded(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    return np.where(codes < len(LOWER), LOWER[np.minimum(codes, len(LOWER) - 1)], codes)
-
-
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of the gram that starts at each position, by doubling its length."""
-    hashes, step, power = codes.astype(np.uint64), 1, BASE
-    while step < GRAM:
-        hashes = hashes[:-step] * np.uint64(power) + hashes[step:]
-        step, power = step * 2, power * power % (1 << 64)
-    return hashes * np.uint64(BASE)
-
-
 @dataclass
 class Item:
     item_id: object
@@ -67,7 +42,7 @@ class GramIndex:
             # Enough grams must survive the edits; short items get fewer edits.
             edits = min(int(EDIT_RATE * len(codes)), (len(codes) - GRAM) // GRAM)
             shared = len(codes) - GRAM + 1 - edits * GRAM
-            own = gram_hashes(codes)
+            own = gram_hashes(codes, GRAM)
             hashes.append(own)
             places.append(np.arange(len(own)))
             numbers.append(np.full(len(own), len(self.items)))
@@ -84,7 +59,7 @@ class GramIndex:
         """Position in the document, item and position in it, for each shared gram."""
         at, numbers, places = [], [], []
         for start in range(0, max(len(codes) - GRAM + 1, 0), CHUNK):
-            hashes = gram_hashes(codes[start : start + CHUNK + GRAM - 1])
+            hashes = gram_hashes(codes[start : start + CHUNK + GRAM - 1], GRAM)
             likely = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
             first, last = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
             count = last - first

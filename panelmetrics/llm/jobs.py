@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmetrics.llm import decontamination, mixing, pii, simhash, toxicity, urls
+from panelmetrics.llm import decontamination, mixing, neighbours, pii, repeats, simhash, tokens, toxicity, urls
 from panelmetrics.llm.common import read
 
 #: Documents that score this much count as toxic.
@@ -59,3 +61,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with its place."""
     return decontamination.find_benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, by the vocabulary in the folder TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.count_tokens(read(spark, data_dir, "documents"), model)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when repeated strings of 200 bytes go."""
+    kept = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

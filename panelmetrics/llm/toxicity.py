@@ -55,13 +55,15 @@ def stem_finder(stems: list[str]) -> ahocorasick.Automaton:
     return found
 
 
-def stems_in(text: str, found: ahocorasick.Automaton) -> set[int]:
-    """Numbers of the stems at the start of any word of the lower-case text."""
-    hits = set()
+def stems_in(text: str, found: ahocorasick.Automaton) -> list[int]:
+    """Numbers of the stems in the lower-case text, once for each different word."""
+    words = set()
     for end, (size, alone, longer) in found.iter(text):
         if end < size or not text[end - size].isalpha():
-            hits.add(longer if text[end + 1 : end + 2].isalpha() else alone)
-    return hits - {None}
+            word = WORDS.match(text, end + 1 - size)
+            if word:
+                words.add((alone if word.end() == end + 1 else longer, word[0]))
+    return sorted(number for number, _ in words if number is not None)
 
 
 def pattern_votes(text: str) -> list[bool]:
@@ -126,7 +128,7 @@ def learn_stems(rows: DataFrame) -> list[str]:
 
 def find_votes(docs: DataFrame, stems: list[str], keep: list[str]) -> DataFrame:
     """The columns ``keep`` and ``hits``, the numbers of the stems and patterns
-    found in the whole text."""
+    found in the whole text; a stem counts once for each different word."""
 
     def voted(batches):
         found = stem_finder(stems)
@@ -134,8 +136,8 @@ def find_votes(docs: DataFrame, stems: list[str], keep: list[str]) -> DataFrame:
             hits = []
             for value in batch.column(0):
                 text = value.as_py() or ""
-                own = stems_in(text.lower(), found) | {len(stems) + i for i, vote in enumerate(pattern_votes(text)) if vote}
-                hits.append(sorted(own))
+                patterns = [len(stems) + i for i, vote in enumerate(pattern_votes(text)) if vote]
+                hits.append(stems_in(text.lower(), found) + patterns)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(hits, pa.list_(pa.int32()))], [*keep, "hits"])
 
     source = docs.select("text", *keep)
@@ -227,11 +229,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     spark = docs.sparkSession
     beliefs = spark.createDataFrame([(v, t, b) for (v, t), b in belief.items()], "votes int, toxic int, belief double")
     size = len(stems) + PATTERN_VOTERS
-    flags = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.array_contains("hits", i).cast("double"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.size(F.filter("hits", lambda hit: hit == i)).cast("double"))
     believed = by_sample.withColumn("toxic", F.col("toxic").cast("int")).join(F.broadcast(beliefs), ["votes", "toxic"])
     grouped = believed.groupBy("hits").agg(F.sum("belief").alias("yes"), F.sum(1 - F.col("belief")).alias("no"))
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("yes").alias("weight")), F.struct(F.lit(0.0).alias("label"), F.col("no").alias("weight"))))
-    rows = grouped.select(array_to_vector(flags).alias("features"), both.alias("row")).select("features", "row.*")
+    rows = grouped.select(array_to_vector(counts).alias("features"), both.alias("row")).select("features", "row.*")
     fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=60).fit(rows)
     model = ToxicityModel(stems, [float(w) for w in fitted.coefficients], float(fitted.intercept))
     return voted.select("doc_id", model.score().alias("score"))
