@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmetrics.llm import decontamination, mixing, neighbours, pii, repeats, simhash, tokens, toxicity, urls
+from panelmetrics.llm import decontamination, mixing, neighbours, passages, pii, repeats, simhash, tokens, toxicity, urls
 from panelmetrics.llm.common import read
 
 #: Documents that score this much count as toxic.
@@ -78,3 +78,8 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when repeated strings of 200 bytes go."""
     kept = repeats.remove_repeats(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share with earlier ones, small changes included."""
+    return passages.shared_passages(read(spark, data_dir, "documents"))
