@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmetrics.session import shared_dir
+from panelmetrics.session import fresh_root, shared_dir
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large tables: Parquet takes less room than rows
+    do.  The folder lies below the shared checkpoint folder and goes with it."""
+    folder = fresh_root(df.sparkSession, "corpus")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def if_small(df: DataFrame, rows: int = 50_000) -> DataFrame:
     """``df``, marked for broadcast if it has no more than ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df

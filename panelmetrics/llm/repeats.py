@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmetrics.llm.common import checkpoint
+from panelmetrics.llm.common import checkpoint, stored
 from panelmetrics.llm.grams import CHUNK, gram_hashes, minimizers
 
 #: Bytes of the grams that anchor a string.
@@ -60,14 +60,18 @@ class RunLengthIndex:
 
     def __init__(self, text: np.ndarray, longest: int):
         """``text`` holds bytes as numbers below 256, and a different larger
-        number after each stretch; no stretch is longer than ``longest``."""
+        number after each stretch; no stretch is longer than ``longest``, so
+        the last level tells all suffixes apart.  Level k numbers the strings of 2**k bytes in
+        their order; the numbers are made dense when they get too large."""
         self.size = len(text)
-        levels = [np.unique(text, return_inverse=True)[1].astype(np.int64)]
+        levels = [text]
         while 1 << len(levels) - 1 < longest:
             rank, step = levels[-1], 1 << len(levels) - 1
+            if rank.max() >= 1 << 31:
+                rank = np.unique(rank, return_inverse=True)[1]
             after = np.zeros_like(rank)
             after[:-step] = rank[step:] + 1
-            levels.append(np.unique(rank * (self.size + 1) + after, return_inverse=True)[1])
+            levels.append(rank * (rank.max() + 2) + after)
         suffixes = np.argsort(levels[-1], kind="stable")
         before = text[suffixes - 1]
         begins = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
@@ -120,7 +124,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     that share an anchor, each different one once, are indexed together.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    found = checkpoint(find_stretches(docs, length))
+    found = stored(find_stretches(docs, length))
     stretch = ["anchor", "head", "tail"]
     kinds = found.groupBy(*stretch).agg(F.count("*").alias("same"), F.min(F.struct("doc_id", "low", "high")).alias("one"))
     several = kinds.groupBy("anchor").agg(F.sum("same").alias("all"), F.count("*").alias("different")).filter(F.col("all") > 1)
@@ -130,7 +134,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     unlike = kinds.filter("different > 1").select("one.*", "anchor")
     wanted = unlike.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("wanted"))
     cut = F.explode("wanted").alias("w")
-    data = docs.select("doc_id", F.encode("text", "UTF-8").alias("data")).join(wanted, "doc_id").select("doc_id", "data", cut)
+    data = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("data"), cut)
     pieces = data.select("doc_id", "w.anchor", "w.low", F.substring("data", F.col("w.low").cast("int") + 1, (F.col("w.high") - F.col("w.low") + length).cast("int")).alias("bytes"))
     indexes = max(1, unlike.count() // INDEXED)
     index = F.pmod(F.xxhash64("anchor"), F.lit(indexes)).alias("index")
@@ -144,8 +148,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Every byte goes that lies in a string of ``length`` bytes that also starts
     anywhere else in the table, the same document included.  Strings never
     cross documents; null and empty texts keep nothing and lose nothing.  A
-    repeated row is a copy, so both lose all long strings.
+    repeated row is a copy, so both lose all long strings.  Rows without
+    doc_id are left out.
     """
+    docs = docs.filter("doc_id is not null")
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def removed(batches):
