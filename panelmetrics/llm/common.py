@@ -20,10 +20,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the shared checkpoint folder, so
     that later steps neither recompute them nor lose them with an executor."""
-    context = df.sparkSession.sparkContext
-    folder = shared_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    shared_dir(df.sparkSession)
     return df.checkpoint()
 
 

@@ -47,6 +47,8 @@ class GramIndex:
             places.append(np.arange(len(own)))
             numbers.append(np.full(len(own), len(self.items)))
             self.items.append(Item(item_id, codes, edits, shared))
+        self.edits = np.array([item.edits for item in self.items], int)
+        self.shared = np.array([item.shared for item in self.items], int)
         self.hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(self.hashes, kind="stable")
         self.hashes = self.hashes[order]
@@ -76,25 +78,26 @@ class GramIndex:
         """(item_id, start, end, edits) of every item found in the text."""
         codes = folded(text)
         at, numbers, places = self.shared_grams(codes)
+        own = (np.bincount(numbers, minlength=len(self.items)) >= self.shared)[numbers]
+        at, numbers, places = at[own], numbers[own], places[own]
+        # Each diagonal lies in two bands, so that an occurrence, whose
+        # diagonals drift by its edits at most, lies whole in one of them.  Its
+        # grams are counted by place in the item, so repeats count once.
+        bands = (at - places) // (self.edits[numbers] + 1)
+        rows = np.stack([np.tile(numbers, 2), np.append(bands, bands - 1), np.tile(places, 2)])
+        rows = rows[:, np.lexsort(rows[::-1])]
+        rows = rows[:, np.append(True, np.diff(rows).any(axis=0))[: rows.shape[1]]]
+        first = np.flatnonzero(np.append(True, np.diff(rows[:2]).any(axis=0))[: rows.shape[1]])
+        shared = np.diff(np.append(first, rows.shape[1]))
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        for number in np.unique(numbers):
-            item, own = self.items[number], numbers == number
-            width = item.edits + 1
-            diagonals = at[own] - places[own]
-            # Each diagonal lies in two bands, so that an occurrence, whose
-            # diagonals drift by its edits at most, lies whole in one of them.
-            bands = np.concatenate([diagonals // width, diagonals // width - 1])
-            where = np.concatenate([at[own], at[own]])
-            pairs = np.unique(np.stack([bands, where]), axis=1)[0]
-            for band, shared in zip(*np.unique(pairs, return_counts=True)):
-                if shared < item.shared:
-                    continue
-                low = max(0, band * width - item.edits)
-                match = align(item.codes, codes[low : (band + 2) * width + len(item.codes) + item.edits], item.edits)
-                if match:
-                    start, end, edits = match
-                    key = (int(number), low + end)
-                    found[key] = min(found.get(key, (edits, low + start)), (edits, low + start))
+        for number, band in rows[:2, first[shared >= self.shared[rows[0, first]]]].T.tolist():
+            item, width = self.items[number], int(self.edits[number]) + 1
+            low = max(0, band * width - item.edits)
+            match = align(item.codes, codes[low : (band + 2) * width + len(item.codes) + item.edits], item.edits)
+            if match:
+                start, end, edits = match
+                key = (number, low + end)
+                found[key] = min(found.get(key, (edits, low + start)), (edits, low + start))
         return [(self.items[n].item_id, start, end, edits) for (n, end), (edits, start) in sorted(found.items())]
 
 
