@@ -448,10 +448,7 @@ def restage_month(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "restage")
     refresh.load_raw(store, tables.raw_counts(spark, data_dir))
     refresh.restage(store, refresh.month_list(S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH))
-    try:
-        refresh.restage(store, [EXECUTION_MONTH], on_bad_month="fail")
-    except refresh.StagingRuleError as err:
-        log.warning("restage of %s failed, previous rows kept: %s", EXECUTION_MONTH, err)
+    refresh.restage(store, [EXECUTION_MONTH], on_bad_month="fail")
     return (
         store.read("staging", "case_counts")
         .where(F.col(S.PARTITION_COLUMN) == F.lit(EXECUTION_MONTH))
@@ -508,7 +505,7 @@ def _declared_store(spark, data_dir):
     from panelmetrics.plans.layers import LayerStore, stable_root
 
     store = LayerStore(spark, stable_root(spark, data_dir))
-    store.declare(repoint=True)
+    store.declare()
     if store.read("raw", "case_counts").isEmpty():
         refresh.load_raw(store, tables.raw_counts(spark, data_dir))
     return store
@@ -521,14 +518,14 @@ def declare_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bound-parameter SQL over the declared layers: raw rows per state in a
-    date range."""
+    """Bound-parameter SQL over the stored layers, all of them filled: raw rows
+    per state in a date range."""
     from panelmetrics.plans.layers import query_layers
 
     return query_layers(
-        _declared_store(spark, data_dir),
+        _backfilled_store(spark, data_dir, "sql"),
         "SELECT state_name, count(*) AS row_count, sum(positive_new_cases) AS new_cases "
-        "FROM raw.case_counts WHERE report_date BETWEEN :start AND :end GROUP BY state_name",
+        "FROM {raw_case_counts} WHERE report_date BETWEEN :start AND :end GROUP BY state_name",
         {"start": RANGE_START, "end": RANGE_END},
     )
 

@@ -35,11 +35,6 @@ def _staging_rules() -> list[tuple[str, Column]]:
     return rules
 
 
-def months_between_inclusive(first: _dt.date, last: _dt.date) -> int:
-    """Number of calendar months from ``first`` to ``last``, both included."""
-    return (last.year - first.year) * 12 + last.month - first.month + 1
-
-
 def month_slice(df: DataFrame, first_month: _dt.date, last_month: _dt.date,
                 date_col: str = "report_date") -> DataFrame:
     """Rows whose date lies in the calendar months ``first_month`` to
@@ -47,14 +42,19 @@ def month_slice(df: DataFrame, first_month: _dt.date, last_month: _dt.date,
 
     When the frame carries the ``report_month`` partition column the same
     bounds are applied to it too, so a partitioned table prunes partitions
-    instead of scanning them.
+    instead of scanning them.  Months outside the raw layer's own partitions
+    lie in its catch-all partition, which is then read as well.
     """
     first = _dt.date(first_month.year, first_month.month, 1)
     last = _dt.date(last_month.year, last_month.month, 1)
     after = (last.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     cond = (F.col(date_col) >= F.lit(first)) & (F.col(date_col) < F.lit(after))
     if S.PARTITION_COLUMN in df.columns:
-        cond = cond & F.col(S.PARTITION_COLUMN).between(F.lit(first), F.lit(last))
+        month = F.col(S.PARTITION_COLUMN)
+        listed = month.between(F.lit(first), F.lit(last))
+        if first < S.RAW_PARTITION_FIRST or last > S.RAW_PARTITION_LAST:
+            listed = listed | month.isNull()
+        cond = cond & listed
     return df.where(cond)
 
 
@@ -168,7 +168,6 @@ def build_staging(
     last_month: _dt.date = S.DEFAULT_LAST_MONTH,
     now: Column | None = None,
     on_violation: str = "exclude_month",
-    broadcast_month_limit: int = 100_000,
 ) -> StagingResult:
     """Clean raw rows of the months ``first_month``..``last_month`` into staging.
 
@@ -176,9 +175,7 @@ def build_staging(
     month holding a row that breaks a staging rule, as a failed monthly
     transaction would; ``'quarantine'`` sets only the breaking rows aside.
 
-    The set of bad months is at most the number of months in the range, so it
-    is broadcast when that bound is below ``broadcast_month_limit``; beyond
-    it the anti join shuffles like any other join.
+    The set of bad months is bounded by the calendar, so it is broadcast.
     """
     if on_violation not in ("exclude_month", "quarantine"):
         raise ValueError("on_violation must be 'exclude_month' or 'quarantine'")
@@ -196,9 +193,7 @@ def build_staging(
         left_out = rejected.select(S.PARTITION_COLUMN).limit(0)
     else:
         left_out = cleaned.where("_broken").select(S.PARTITION_COLUMN).distinct()
-        n_months = months_between_inclusive(first_month, last_month)
-        bad = F.broadcast(left_out) if n_months <= broadcast_month_limit else left_out
-        kept = cleaned.join(bad, S.PARTITION_COLUMN, "left_anti")
+        kept = cleaned.join(F.broadcast(left_out), S.PARTITION_COLUMN, "left_anti")
     staged = with_surrogate_id(
         kept.withColumn("case_fatality_rate", F.col("_rate").cast("decimal(5,2)"))
     ).select(*STAGING_COLUMNS, S.PARTITION_COLUMN)

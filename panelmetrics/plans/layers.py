@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from panelmetrics import schema as S
 from panelmetrics.functions import exprs as X
+from panelmetrics.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -71,28 +72,17 @@ class LayerStore:
 
     # ---------------------------------------------------------- catalog
 
-    def declare(self, repoint: bool = False) -> None:
+    def declare(self) -> None:
         """Idempotently declare the namespaces and the five tables.
 
-        Existing tables and their data are left untouched.  A table already
-        declared at another location is an error, unless ``repoint`` is set:
-        then its catalog entry (an external table, so no data is touched) is
-        replaced by one at this store's location.
+        Existing tables and their data are left untouched, wherever they lie;
+        no table is ever dropped.
         """
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         for (layer, table) in S.TABLES:
             name = f"`{layer}`.`{table}`"
             location = self.path(layer, table)
-            if self.spark.catalog.tableExists(f"{layer}.{table}"):
-                current = self._location(layer, table)
-                same = not current or (
-                    current.rstrip("/").split(":", 1)[-1] == location.split(":", 1)[-1])
-                if same:
-                    continue
-                if not repoint:
-                    raise ValueError(f"{name} is already declared at {current}")
-                self.spark.sql(f"DROP TABLE {name}")
             cols = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema(layer, table).fields
             )
@@ -105,7 +95,9 @@ class LayerStore:
     def sync_catalog(self) -> None:
         """Register month partitions written through paths with the catalog."""
         for (layer, table) in S.TABLES:
-            if self._exists(self.path(layer, table)):
+            declared = (self._location(layer, table) or "").rstrip("/").split(":", 1)[-1]
+            own = declared == self.path(layer, table).split(":", 1)[-1]
+            if own and self._exists(self.path(layer, table)):
                 self.spark.sql(f"ALTER TABLE `{layer}`.`{table}` RECOVER PARTITIONS")
 
     def _location(self, layer: str, table: str) -> str | None:
@@ -147,21 +139,29 @@ class LayerStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def read_months(self, layer: str, table: str, months: DataFrame) -> DataFrame:
-        """Stored rows of the months listed in ``months`` (column report_month);
-        the partition filter prunes the other months' files."""
-        stored = self.read(layer, table)
-        return stored.join(F.broadcast(months.distinct()), stored[S.PARTITION_COLUMN].eqNullSafe(
-            months[S.PARTITION_COLUMN]), "left_semi")
+        """Stored rows of the months listed in ``months`` (column report_month).
+
+        The months, one row per calendar month, are collected and become a
+        literal partition filter, so the other months' files are never read.
+        """
+        listed = {r[0] for r in months.select(S.PARTITION_COLUMN).distinct().collect()}
+        month = F.col(S.PARTITION_COLUMN)
+        wanted = month.isin(sorted(listed - {None}))
+        return self.read(layer, table).where(wanted | month.isNull() if None in listed else wanted)
 
     # ---------------------------------------------------------- writing
 
     def write_months(self, layer: str, table: str, df: DataFrame) -> None:
         """Replace every month present in ``df`` with its rows (dynamic
-        partition overwrite); months absent from ``df`` are not touched."""
+        partition overwrite); months absent from ``df`` are not touched.
+
+        Rows are brought together by month first, so a month has as many files
+        as its size asks for, not one from every task."""
         _, key, _ = S.TABLES[(layer, table)]
         cols = [f.name for f in self.schema(layer, table).fields]
         (
             df.select(*cols)
+            .hint("rebalance", F.col(S.PARTITION_COLUMN))
             .sortWithinPartitions(S.PARTITION_COLUMN, *key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -202,8 +202,10 @@ class LayerStore:
     def upsert(self, layer: str, table: str, updates: DataFrame) -> None:
         """Insert new keys and overwrite every value of matched keys; stored
         keys absent from ``updates`` survive.  Only touched months are
-        rewritten."""
+        rewritten.  The updates are computed once, into a checkpoint."""
         _, key, _ = S.TABLES[(layer, table)]
+        shared_dir(self.spark)
+        updates = updates.checkpoint()
         months = updates.select(S.PARTITION_COLUMN).distinct()
         stored = self.read_months(layer, table, months)
         merged = stored.join(updates.select(*key), list(key), "left_anti").unionByName(
@@ -217,14 +219,17 @@ def stable_root(spark: SparkSession, data_dir: str, label: str = "layers") -> st
     ``data_dir`` (so declaring twice finds the same tables)."""
     import hashlib
 
-    from panelmetrics.session import shared_dir
-
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{label}-{digest}"
 
 
 def query_layers(store: LayerStore, sql: str, params: dict | None = None) -> DataFrame:
-    """Run caller-supplied SQL over the declared layers with bound named
-    parameters (``:name``); values are never spliced into the text."""
-    store.declare(repoint=True)
-    return store.spark.sql(sql, args=params or {})
+    """Run caller-supplied SQL over the stored layers with bound named
+    parameters (``:name``); values are never spliced into the text.
+
+    The text names the tables in braces, such as ``{raw_case_counts}`` or
+    ``{analytics_state_metrics}``.  They are read by path, so no catalog entry
+    is needed or changed.
+    """
+    frames = {f"{layer}_{table}": store.read(layer, table) for layer, table in S.TABLES}
+    return store.spark.sql(sql, args=params or {}, **{n: df for n, df in frames.items() if f"{{{n}}}" in sql})

@@ -46,10 +46,6 @@ def month_list(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 def load_raw(store: LayerStore, raw: DataFrame) -> None:
     """Write raw rows into the raw layer, month by month (catch-all included)."""
     rows = with_partition(raw.select(*IG.RAW_COLUMNS), "raw", "case_counts")
-    # A bulk load lays files out by month and key: range partitioning spreads
-    # the write over all tasks while each task covers only a few months.
-    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(n, S.PARTITION_COLUMN, *S.KEY)
     store.write_months("raw", "case_counts", rows)
 
 
@@ -185,11 +181,11 @@ def stage_rows(store: LayerStore, raw: DataFrame, first: _dt.date = S.DEFAULT_FI
 def read_rejects(store: LayerStore) -> DataFrame:
     """Rows set aside by staging rules, with the rules each breaks."""
     path = store.path("staging", REJECTS_TABLE)
+    schema = "report_date date, county_fips string, broken_rules array<string>, " \
+             "case_fatality_rate decimal(14,2), report_month date"
     if not store._exists(path):
-        schema = "report_date date, county_fips string, broken_rules array<string>, " \
-                 "case_fatality_rate decimal(14,2), report_month date"
         return store.spark.createDataFrame([], schema)
-    return store.spark.read.parquet(path)
+    return store.spark.read.schema(schema).parquet(path)
 
 
 # ------------------------------------------------------------------ metrics
@@ -259,14 +255,21 @@ def _mark_done(store: LayerStore, stage: str, first: _dt.date, last: _dt.date) -
     fs.create(path, True).close()
 
 
+def _clear_progress(store: LayerStore, first: _dt.date, last: _dt.date) -> None:
+    """Remove the marker files that this backfill made."""
+    for stage in BACKFILL_STAGES:
+        path, fs = _fs(store, f"{_progress_dir(store, first, last)}/{stage}")
+        fs.delete(path, False)
+
+
 def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
              now: Column | None = None, stop_after: str | None = None) -> list[_dt.date]:
     """Rebuild staging, then the three metric tables, for ``first``..``last``.
 
     Each stage covers every month in one plan (no loop over months) and
     replaces those months as units.  Finished stages are recorded, so a
-    restart resumes with the next one; rerunning a finished backfill changes
-    nothing.  ``stop_after`` ends the run after the named stage (used to
+    restart resumes with the next one; when the last one is done the record is
+    cleared, so a later backfill rebuilds everything from raw as it is then.  ``stop_after`` ends the run after the named stage (used to
     exercise restarts).  Returns the months left out by staging rules.
     """
     months = month_list(first, last)
@@ -287,6 +290,8 @@ def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
             _mark_done(store, stage, months[0], months[-1])
         if stop_after == stage:
             break
+    if _done_stages(store, months[0], months[-1]) >= set(BACKFILL_STAGES):
+        _clear_progress(store, months[0], months[-1])
     return left_out
 
 

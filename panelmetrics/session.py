@@ -58,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
