@@ -64,11 +64,12 @@ class PieceCounter:
             ending[end].append(match)
         scores, counts, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
         for end, matches in enumerate(ending, 1):
-            best, start, piece = float("-inf"), end, False
-            for length, score in sorted(matches, reverse=True):
-                if scores[end - length] + score > best:
-                    best, start, piece = scores[end - length] + score, end - length, True
-            if not any(length == 1 for length, _ in matches) and scores[end - 1] + self.unknown > best:
+            best, start, piece, length = float("-inf"), end, False, 0
+            for length, score in matches:  # the longest comes first
+                total = scores[end - length] + score
+                if total > best:
+                    best, start, piece = total, end - length, True
+            if length != 1 and scores[end - 1] + self.unknown > best:
                 best, start, piece = scores[end - 1] + self.unknown, end - 1, False
             if piece:
                 own = 1
