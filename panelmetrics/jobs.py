@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmetrics import schema as S
-from panelmetrics.operators import clean, metrics, views
+from panelmetrics.operators import clean, metrics, revisions, views
 from panelmetrics.sources import tables
 
 log = logging.getLogger(__name__)
@@ -558,3 +558,50 @@ def state_cases_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspot table as displayed: retitled columns and trend arrows."""
     return views.hotspot_detail(county_hotspots(spark, data_dir))
+
+
+# ------------------------------------------- late data, gaps, weekly figures
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days missing from each county's series, also of counties that stopped."""
+    return revisions.reporting_gaps(tables.raw_counts(spark, data_dir))
+
+
+def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and restated deliveries changed each date's new cases."""
+    from panelmetrics.plans import ingest
+
+    return revisions.count_revisions(tables.raw_counts(spark, data_dir), ingest.loadable_kept_lines(*_feed(spark, data_dir)))
+
+
+def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the weekly figures of the stored national and state metrics into
+    the weekly summary table and return it."""
+    from panelmetrics.plans.layers import with_partition
+
+    national, states = daily_national_metrics(spark, data_dir), state_metrics(spark, data_dir)
+    store = _store(spark, "weekly")
+    weeks = revisions.weekly_summary(national, states)
+    store.upsert("analytics", "weekly_summary", with_partition(weeks, "analytics", "weekly_summary"))
+    return _drop_month(store.read("analytics", "weekly_summary"))
+
+
+# ------------------------------------------------------- delivered CSV files
+
+
+def feed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of the delivered CSV files."""
+    from panelmetrics.sources import feed
+
+    return feed.parse_feed_lines(feed.csv_lines(tables.feed_csv(spark, data_dir)))
+
+
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw_counts into a fresh raw layer, apply the delivered CSV files in
+    delivery order, verify the load, and return the stored raw table."""
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, "csv")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    return refresh.ingest_csv_files(store, tables.feed_files(spark, data_dir), tables.feed_csv(spark, data_dir)).result

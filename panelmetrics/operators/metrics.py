@@ -234,11 +234,22 @@ def county_windows(staging: DataFrame, window_scope: str = "month") -> DataFrame
     )
 
 
+#: Parts of a date's counties that are ranked on their own first.
+RANK_PARTS = 16
+
+
 def top_per_date(df: DataFrame, k: int, value: str = "new_cases",
                  date_col: str = "metric_date") -> DataFrame:
-    """Rows whose rank by ``value`` (highest first, ties sharing) is <= k."""
-    w = Window.partitionBy(date_col).orderBy(F.desc(value))
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    """Rows whose rank by ``value`` (highest first, ties sharing) is <= k.
+
+    Rows are ranked within parts of a date first, so that no task meets all of
+    a date's counties; a row among the date's top k is among its part's too.
+    """
+    part = F.pmod(F.xxhash64("county_fips"), F.lit(RANK_PARTS))
+    for group in ([date_col, part], [date_col]):
+        w = Window.partitionBy(*group).orderBy(F.desc(value))
+        df = df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    return df
 
 
 def county_metrics(

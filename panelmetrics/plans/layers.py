@@ -40,7 +40,7 @@ def raw_partition_month(date_col) -> "F.Column":
 
 def with_partition(df: DataFrame, layer: str, table: str) -> DataFrame:
     """Add ``report_month`` computed from the table's date column."""
-    _, _, date_col = S.TABLES[(layer, table)]
+    _, _, date_col = S.STORED_TABLES[(layer, table)]
     if layer == "raw":
         month = raw_partition_month(F.col(date_col))
     else:
@@ -61,7 +61,7 @@ class LayerStore:
         return f"{self.root}/{layer}/{table}"
 
     def schema(self, layer: str, table: str) -> T.StructType:
-        schema, _, _ = S.TABLES[(layer, table)]
+        schema, _, _ = S.STORED_TABLES[(layer, table)]
         return T.StructType(list(schema.fields) + [T.StructField(S.PARTITION_COLUMN, T.DateType())])
 
     def _exists(self, path: str) -> bool:
@@ -157,7 +157,7 @@ class LayerStore:
 
         Rows are brought together by month first, so a month has as many files
         as its size asks for, not one from every task."""
-        _, key, _ = S.TABLES[(layer, table)]
+        _, key, _ = S.STORED_TABLES[(layer, table)]
         cols = [f.name for f in self.schema(layer, table).fields]
         (
             df.select(*cols)
@@ -203,7 +203,7 @@ class LayerStore:
         """Insert new keys and overwrite every value of matched keys; stored
         keys absent from ``updates`` survive.  Only touched months are
         rewritten.  The updates are computed once, into a checkpoint."""
-        _, key, _ = S.TABLES[(layer, table)]
+        _, key, _ = S.STORED_TABLES[(layer, table)]
         shared_dir(self.spark)
         updates = updates.checkpoint()
         months = updates.select(S.PARTITION_COLUMN).distinct()

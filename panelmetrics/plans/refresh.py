@@ -24,7 +24,7 @@ from panelmetrics.operators import clean, metrics
 from panelmetrics.operators import quality as Q
 from panelmetrics.plans import ingest as IG
 from panelmetrics.plans.layers import LayerStore, with_partition
-from panelmetrics.sources.feed import parse_feed_lines
+from panelmetrics.sources.feed import csv_lines, csv_manifest, parse_feed_lines
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,9 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
             store, IG.upsert_outcome_by_file(stored, manifest, lines, kept),
             "outcome")
         acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
+        quality = _materialise(store, Q.feed_quality(parse_feed_lines(lines)), "quality")
+        for row in acceptance.where("status != 'loaded'").groupBy("status").count().collect():
+            log.warning("feed files not loaded, %s: %d", row["status"], row["count"])
         # Calendar months of the updated keys (one row per month).
         updated_months = sorted(
             r[0] for r in updates.select(X.month_start(F.col("report_date"))).distinct().collect()
@@ -82,7 +85,7 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
     result = store.read("raw", "case_counts").drop(S.PARTITION_COLUMN)
     report = IG.IngestReport(
         acceptance=acceptance,
-        quality=Q.feed_quality(parse_feed_lines(lines)),
+        quality=quality,
         outcome=outcome,
         result=result,
         updated_months=updated_months,
@@ -91,6 +94,14 @@ def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) ->
     return report
 
 
+def ingest_csv_files(store: LayerStore, manifest: DataFrame, files: DataFrame) -> IG.IngestReport:
+    """Apply delivered CSV files (``file_name``, ``csv_text``) to the stored raw
+    layer.  Their own headers decide whether they load; the files are scanned
+    once."""
+    lines = _materialise(store, csv_lines(files), "lines")
+    return ingest_into_raw(store, _materialise(store, csv_manifest(manifest, files), "manifest"), lines)
+
+
 def _materialise(store: LayerStore, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the store's work folder and read it back, cutting
     its lineage (the shared folder survives a lost executor)."""

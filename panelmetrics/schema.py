@@ -143,3 +143,20 @@ TABLES = {
     ("analytics", "state_metrics"): (STATE_SCHEMA, ("metric_date", "state_name"), "metric_date"),
     ("analytics", "county_metrics"): (COUNTY_SCHEMA, ("metric_date", "county_fips"), "metric_date"),
 }
+
+WEEKLY_SCHEMA = T.StructType(
+    [
+        T.StructField("week_start_date", T.DateType()),
+        T.StructField("days_reported", T.IntegerType()),
+        T.StructField("new_cases", T.LongType()),
+        T.StructField("new_deaths", T.LongType()),
+        T.StructField("cases_growth_rate", T.DecimalType(14, 2)),
+        T.StructField("deaths_growth_rate", T.DecimalType(14, 2)),
+        T.StructField("top_state", T.StringType()),
+    ]
+)
+
+# Everything a store can hold: the declared tables and the weekly summary.
+STORED_TABLES = TABLES | {
+    ("analytics", "weekly_summary"): (WEEKLY_SCHEMA, ("week_start_date",), "week_start_date"),
+}

@@ -7,6 +7,12 @@ tokens and unparsable values into nulls, all with built-in expressions.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +120,58 @@ def csv_scan(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
     )
 
 
+#: Records of a delivered file handed on at a time.
+CSV_BATCH = 10_000
+
+
+def _records(text: str | None):
+    """Records of a CSV text, the header first; empty lines are skipped."""
+    csv.field_size_limit(sys.maxsize)
+    return filter(None, csv.reader(io.StringIO(text or "", newline="")))
+
+
+def csv_lines(files: DataFrame) -> DataFrame:
+    """Records of delivered files (``file_name``, ``csv_text``) with every cell
+    as text, ready for :func:`parse_feed_lines`.
+
+    Columns are found by each file's own header; one that the header lacks, or
+    that a short record does not reach, is null.  Quoted cells may hold
+    commas, quotes and line breaks.  ``line_no`` is the record's position, the
+    header being 1.
+    """
+    names = ["file_name", "line_no", *S.REQUIRED_HEADERS]
+
+    def scanned(batches):
+        for batch in batches:
+            for file_name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                records = _records(text.as_py())
+                header = next(records, [])
+                places = [header.index(h) if h in header else sys.maxsize for h in S.REQUIRED_HEADERS]
+                line_no = 2
+                while rows := list(islice(records, CSV_BATCH)):
+                    cells = [pa.array([r[p] if p < len(r) else None for r in rows], pa.string()) for p in places]
+                    numbers = pa.array(range(line_no, line_no + len(rows)), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array([file_name] * len(rows), pa.string()), numbers, *cells], names)
+                    line_no += len(rows)
+
+    texts = ", ".join(f"`{h}` string" for h in S.REQUIRED_HEADERS)
+    return files.select("file_name", "csv_text").mapInArrow(scanned, f"file_name string, line_no bigint, {texts}")
+
+
+def csv_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """``manifest`` with header and size as the delivered files have them; both
+    are null for a listed file that was not delivered."""
+
+    def headed(batches):
+        for batch in batches:
+            headers = [",".join(next(_records(text.as_py()), [])) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(headers, pa.string())], ["file_name", "header_line"])
+
+    headers = files.select("file_name", "csv_text").mapInArrow(headed, "file_name string, header_line string")
+    sizes = files.select("file_name", F.coalesce(F.octet_length("csv_text"), F.lit(0)).cast("long").alias("byte_size"))
+    return manifest.drop("header_line", "byte_size").join(headers.join(sizes, "file_name"), "file_name", "left")
+
+
 def file_manifest(spark: SparkSession, paths) -> DataFrame:
     """Path, size in bytes and size in mebibytes of input files.
 

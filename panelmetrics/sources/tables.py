@@ -31,3 +31,8 @@ def case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery manifest: one row per delivered or announced feed file."""
     return read_table(spark, data_dir, "feed_files")
+
+
+def feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered feed files themselves: one row per file with its whole text."""
+    return read_table(spark, data_dir, "feed_csv")
