@@ -14,11 +14,11 @@ from panelmetrics.llm.common import checkpoint
 #: Neighbours each node keeps.
 DEGREE = 20
 #: Rounds of neighbours of neighbours.
-ROUNDS = 4
+ROUNDS = 2
 #: Random groupings that the first neighbours come from, and nodes to a group, about.
-STARTS, GROUP_NODES = 3, 256
-#: Nodes a search keeps in view, and nodes it goes on from at a time.
-VIEW, STEPS = 400, 60
+STARTS, GROUP_NODES = 6, 512
+#: Nodes a search keeps in view, and how near a new one must rank for it to go on.
+VIEW, NEAR = 300, 40
 PIVOTS = 1000
 
 
@@ -118,22 +118,26 @@ def neighbour_graph(nodes: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def greedy_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
-    """``query``, ``other`` and ``length`` of the nodes in view when every query
-    (``query``, ``vector``), started at its own node, sees nothing nearer to go to."""
+    """``query``, ``other`` and ``length`` of the nodes in view at the end of each search.
+
+    Every query (``query``, ``vector``) starts at its own node.  In each round it
+    looks at all neighbours of the nodes new in its view, and it stops when a
+    round brings none among its ``NEAR`` nearest."""
     both = graph.select("id", "other").union(nearest(graph, DEGREE, by="other").select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
-    both = checkpoint(both)
-    view = queries.select("query", F.col("query").alias("other"), F.lit(0.0).alias("length"), F.lit(False).alias("left"))
-    order = Window.partitionBy("query").orderBy("length", "other")
-    going = view
-    while not going.isEmpty():
+    both, queries = checkpoint(both), checkpoint(queries)
+    theirs = nodes.select(F.col("id").alias("other"), F.col("vector").alias("theirs"))
+    whole = Window.partitionBy("query")
+    order = whole.orderBy("length", "other")
+    goes = F.col("new") & (F.min(F.when(F.col("new"), F.col("place"))).over(whole) <= NEAR)
+    view = queries.select("query", F.col("query").alias("other"), F.lit(0.0).alias("length"), F.lit(True).alias("goes"))
+    while not (going := view.filter("goes")).isEmpty():
         reached = going.select("query", F.col("other").alias("id")).join(both, "id").select("query", "other").distinct()
         fresh = reached.join(view, ["query", "other"], "left_anti")
-        measured = fresh.join(queries, "query").join(nodes.select(F.col("id").alias("other"), F.col("vector").alias("theirs")), "other")
-        added = measured.select("query", "other", distance(F.col("vector"), F.col("theirs")).alias("length"), F.lit(False).alias("left"))
-        left = view.join(going.select("query", "other", F.lit(True).alias("gone")), ["query", "other"], "left")
-        seen = left.select("query", "other", "length", (F.col("left") | F.coalesce("gone", F.lit(False))).alias("left"))
-        view = checkpoint(seen.unionByName(added).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= VIEW).drop("place"))
-        going = view.filter("not left").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= STEPS).drop("place")
+        measured = fresh.join(queries, "query").join(theirs, "other")
+        added = measured.select("query", "other", distance(F.col("vector"), F.col("theirs")).alias("length"), F.lit(True).alias("new"))
+        seen = view.select("query", "other", "length", F.lit(False).alias("new")).unionByName(added)
+        kept = seen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= VIEW)
+        view = checkpoint(kept.select("query", "other", "length", goes.alias("goes")))
     return view.select("query", "other", "length")
 
 
