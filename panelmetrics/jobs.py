@@ -27,6 +27,24 @@ HOTSPOT_COUNT = 20
 CHOSEN_STATES = ("Veloria", "veloria", "Deorñer")
 EXECUTION_MONTH = _dt.date(2021, 3, 1)
 
+# County metrics whose staging row is anomalous or whose raw counts are missing.
+HOTSPOT_SOURCES = """
+SELECT * FROM (
+  SELECT m.metric_date, m.county_fips, m.new_cases, m.cumulative_cases,
+         r.positive_new_cases AS raw_new_cases, r.positive_total AS raw_total,
+         r.ingested_at AS raw_ingested_at,
+         array_compact(array(
+           CASE WHEN s.is_anomaly THEN 'anomalous' END,
+           CASE WHEN r.positive_new_cases IS NULL THEN 'new_cases_missing' END,
+           CASE WHEN r.positive_total IS NULL THEN 'total_missing' END,
+           CASE WHEN r.death_new_count IS NULL THEN 'new_deaths_missing' END,
+           CASE WHEN r.death_total IS NULL THEN 'death_total_missing' END)) AS reasons
+  FROM {analytics_county_metrics} m
+  JOIN {staging_case_counts} s ON s.report_date = m.metric_date AND s.county_fips = m.county_fips
+  JOIN {raw_case_counts} r ON r.report_date = m.metric_date AND r.county_fips = m.county_fips)
+WHERE size(reasons) > 0
+"""
+
 
 # ------------------------------------------------------------------ layers
 
@@ -530,6 +548,14 @@ def layer_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hotspot_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all layers, then trace the stored county metrics back to raw and
+    list those that rest on anomalous or missing source values."""
+    from panelmetrics.plans.layers import query_layers
+
+    return query_layers(_backfilled_store(spark, data_dir, "audit"), HOTSPOT_SOURCES)
+
+
 # ------------------------------------------------------------ chart data
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelmetrics import schema as S
+from panelmetrics.jobs import HOTSPOT_SOURCES
 from panelmetrics.plans import refresh
 from panelmetrics.plans.ingest import RAW_COLUMNS
 from panelmetrics.plans.layers import LayerStore, query_layers, with_partition
@@ -84,3 +85,11 @@ def test_no_rejects_read_as_no_rows(spark):
     store = _store(spark, "rejects", [(month, 5)])
     refresh.stage_rows(store, store.read("raw", "case_counts"), month, month, on_violation="quarantine")
     assert refresh.read_rejects(store).count() == 0
+
+
+def test_metrics_are_traced_to_missing_raw_counts(spark):
+    month, gap = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+    store = _store(spark, "audit", [(month, 5), (gap, None)])
+    refresh.backfill(store, month, month)
+    found = query_layers(store, HOTSPOT_SOURCES).collect()
+    assert [(r.metric_date, r.new_cases, r.raw_new_cases, r.reasons) for r in found] == [(gap, 0, None, ["new_cases_missing"])]
