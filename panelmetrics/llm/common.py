@@ -32,9 +32,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def if_small(df: DataFrame, rows: int = 50_000) -> DataFrame:
-    """``df``, marked for broadcast if it has no more than ``rows`` rows."""
-    return F.broadcast(df) if df.count() <= rows else df
+def copy_key(value: str) -> Column:
+    """128 bits that tell the values of a column apart, to group and join equal
+    ones without moving them."""
+    return F.array(F.xxhash64(value), F.xxhash64(F.lit(1), value))
+
+
+def join_copies(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` joined with the one row that ``groups`` has for their ``key``.
+
+    ``size`` names the column that says how many of the rows have a key.  Keys
+    of more than a thousandth of all rows are under a thousand, so they are
+    broadcast; what is left of ``rows`` is shuffled without a hot key.
+    """
+    limit = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
+    common = groups.filter(F.col(size) > limit)
+    found = rows.join(F.broadcast(common), key)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return found.unionByName(others.join(groups.filter(F.col(size) <= limit), key))
 
 
 def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmetrics.llm import decontamination, mixing, neighbours, passages, pii, repeats, simhash, tokens, toxicity, urls
+from panelmetrics.llm import cells, decontamination, mixing, neighbours, passages, pii, repeats, resampling, simhash, tokens, toxicity, urls, whitening
 from panelmetrics.llm.common import read
 
 #: Documents that score this much count as toxic.
@@ -83,3 +83,29 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share with earlier ones, small changes included."""
     return passages.shared_passages(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every embedding, one row each, with the fit's figures."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    shares = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    each = found.rows.select("vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.fitted).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding, and the one that is kept."""
+    return cells.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
