@@ -203,10 +203,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, cells: int |
     alone = rows.filter(~usable(F.col("vector"))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if len(sample):
         found = checkpoint(links(nodes, spherical_means(unit(np.stack(sample.to_numpy())), cells), cosine))
-        roots = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
-        names = roots.join(roots.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
+        roots = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))  # each group's least node
         counts = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
-        results = nodes.select("key", "node", "weight").join(counts, "node").join(names, "node", "left")
+        results = nodes.select("key", "node", "weight").join(counts, "node").join(roots, "node", "left")
         each = join_copies(good.select("vec_id", "key"), checkpoint(results), "key", "weight")
-        alone = alone.unionByName(each.select("vec_id", "n_links", F.coalesce("component", "node").alias("component_id")))
+        alone = alone.unionByName(each.select("vec_id", "n_links", F.coalesce("root", "node").alias("component_id")))
     return alone.withColumn("kept", F.col("vec_id") == F.col("component_id"))
