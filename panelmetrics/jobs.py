@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmetrics import schema as S
-from panelmetrics.operators import clean, metrics, revisions, views
+from panelmetrics.operators import clean, history, metrics, revisions, views
 from panelmetrics.sources import tables
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,8 @@ RANGE_END = _dt.date(2021, 5, 10)
 HOTSPOT_COUNT = 20
 CHOSEN_STATES = ("Veloria", "veloria", "Deorñer")
 EXECUTION_MONTH = _dt.date(2021, 3, 1)
+# Deliveries taken back: from this date on, up to but without the second one.
+WITHDRAWN_FROM, WITHDRAWN_TO = _dt.date(2022, 4, 1), _dt.date(2022, 5, 1)
 
 # County metrics whose staging row is anomalous or whose raw counts are missing.
 HOTSPOT_SOURCES = """
@@ -586,6 +588,17 @@ def hotspot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.hotspot_detail(county_hotspots(spark, data_dir))
 
 
+def dashboard_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all layers from raw_counts, then publish the figures of every
+    dashboard page from the stored metric tables."""
+    from panelmetrics.operators import dashboard
+    from panelmetrics.plans import refresh
+
+    store = _backfilled_store(spark, data_dir, "dashboard")
+    stored = {table: store.read("analytics", table) for table in refresh.METRIC_TABLES}
+    return dashboard.dashboard_figures(stored, RANGE_START, RANGE_END, HOTSPOT_COUNT)
+
+
 # ------------------------------------------- late data, gaps, weekly figures
 
 
@@ -613,6 +626,61 @@ def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_month(store.read("analytics", "weekly_summary"))
 
 
+def corrected_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases per county, with corrections carried back."""
+    return history.corrected_case_series(tables.raw_counts(spark, data_dir))
+
+
+def hotspot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes in which a county kept returning to the daily top 100."""
+    from panelmetrics.plans.layers import with_partition
+
+    store = _store(spark, "episodes")
+    store.write_months("analytics", "county_metrics", with_partition(_counties(spark, data_dir), "analytics", "county_metrics"))
+    return history.hotspot_episodes(store.read("analytics", "county_metrics"))
+
+
+def _staged_store(spark, data_dir, label):
+    from panelmetrics.plans import refresh
+
+    store = _store(spark, label)
+    refresh.stage_rows(store, tables.raw_counts(spark, data_dir))
+    return store
+
+
+def fatality_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage raw_counts, store every date's box-plot figures, and count how
+    often each county's fatality rate lies outside the whiskers."""
+    store = _staged_store(spark, data_dir, "spread")
+    staging = store.read("staging", "case_counts")
+    store.write_months("analytics", "daily_rate_spread", history.daily_rate_spread(staging))
+    return history.fatality_rate_outliers(staging, store.read("analytics", "daily_rate_spread"))
+
+
+def reporting_coverage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage raw_counts, store which counties reported on which dates, and
+    count counties and states by month, quarter, year and overall."""
+    store = _staged_store(spark, data_dir, "coverage")
+    store.write_months("analytics", "daily_coverage", history.daily_coverage(store.read("staging", "case_counts")))
+    return history.coverage_by_period(store.read("analytics", "daily_coverage"))
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw_counts and the feed, then take the files delivered in April
+    2022 back out and list the raw rows that this changes."""
+    from pyspark.sql import functions as F
+
+    from panelmetrics.plans import refresh, withdraw
+
+    store = _store(spark, "withdraw")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    base = store.snapshot("raw", "case_counts")
+    manifest, lines = _feed(spark, data_dir)
+    refresh.ingest_into_raw(store, manifest, lines)
+    faulty = (F.col("delivered_at") >= F.lit(WITHDRAWN_FROM)) & (F.col("delivered_at") < F.lit(WITHDRAWN_TO))
+    return withdraw.withdraw_files(store, manifest, lines, faulty, base)
+
+
 # ------------------------------------------------------- delivered CSV files
 
 
@@ -631,3 +699,13 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "csv")
     refresh.load_raw(store, tables.raw_counts(spark, data_dir))
     return refresh.ingest_csv_files(store, tables.feed_files(spark, data_dir), tables.feed_csv(spark, data_dir)).result
+
+
+def checked_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw_counts, take the delivered CSV files through raw, staging and
+    metric tables, and return every check made on the way."""
+    from panelmetrics.plans import checked, refresh
+
+    store = _store(spark, "checked")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    return checked.checked_refresh(store, tables.feed_files(spark, data_dir), tables.feed_csv(spark, data_dir))

@@ -220,6 +220,7 @@ class IngestReport:
     outcome: DataFrame
     result: DataFrame
     updated_months: list | None = None
+    check: dict | None = None
 
 
 def ingest_summary(report: IngestReport) -> DataFrame:

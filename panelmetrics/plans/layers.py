@@ -1,10 +1,14 @@
 """Stored layers: month-partitioned Parquet tables under one root folder.
 
 ``raw``, ``staging`` and ``analytics`` each hold tables laid out as
-``{root}/{layer}/{table}/report_month=YYYY-MM-DD/``.  Parquet tables have no
-MERGE or DELETE, so upserts are a join over the touched months followed by a
-dynamic partition overwrite of exactly those months: untouched months are
-never rewritten, and a month is swapped as one unit when the job commits.
+``{root}/{layer}/{table}/version=.../report_month=YYYY-MM-DD/``.  Parquet tables
+have no MERGE or DELETE, so an upsert joins the touched months and writes them
+anew, as a new version, beside the stored ones.  A small file then names the
+version that each month is read from.  That file appears as a whole or not at
+all, so a write of many months takes effect as one unit: a run that stops
+before it leaves the old table as it was, and readers never see half a write.
+Untouched months are never rewritten.  Replaced versions stay on disk, where
+``read(..., at=...)`` finds them, until the operator of the store removes them.
 
 Months are the unit of every rewrite.  The set of touched months has one row
 per calendar month, so it stays tiny whatever the data volume (the whole
@@ -14,8 +18,12 @@ per calendar month, so it stays tiny whatever the data volume (the whole
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import logging
+import uuid
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +35,12 @@ from panelmetrics.session import shared_dir
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "analytics")
+# Folder name of the partition whose month is null.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run changed the table while this one was writing."""
 
 
 def raw_partition_month(date_col) -> "F.Column":
@@ -54,6 +68,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.declared = False
 
     # ---------------------------------------------------------- locations
 
@@ -64,11 +79,58 @@ class LayerStore:
         schema, _, _ = S.STORED_TABLES[(layer, table)]
         return T.StructType(list(schema.fields) + [T.StructField(S.PARTITION_COLUMN, T.DateType())])
 
-    def _exists(self, path: str) -> bool:
+    def _file_system(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._file_system(path)
+        return fs.exists(p)
+
+    def _names(self, path: str) -> list[str]:
+        """Names of the entries of a folder (none if it is absent)."""
+        p, fs = self._file_system(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+    # ---------------------------------------------------------- versions
+
+    def snapshot(self, layer: str, table: str) -> int:
+        """Number of the table's latest write, 0 before the first one."""
+        return max((int(n) for n in self._names(f"{self.path(layer, table)}/_snapshots") if n.isdigit()), default=0)
+
+    def _folders(self, layer: str, table: str, at: int) -> dict[str, str]:
+        """Month -> version folder that holds it, after write number ``at``."""
+        if not at:
+            return {}
+        p, fs = self._file_system(f"{self.path(layer, table)}/_snapshots/{at:010d}")
+        stream = fs.open(p)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _commit(self, layer: str, table: str, at: int, folders: dict[str, str]) -> None:
+        """Make ``folders`` the table's content, unless someone else wrote
+        number ``at`` first.  The rename never replaces a file."""
+        top = f"{self.path(layer, table)}/_snapshots"
+        draft, fs = self._file_system(f"{top}/.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+        finally:
+            out.close()
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(hadoop.Path(f"{top}/{at:010d}")), sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                raise ConcurrentWriteError(f"{layer}.{table} was changed by another run") from error
+            raise
+        if self.declared:
+            self._register(layer, table)
 
     # ---------------------------------------------------------- catalog
 
@@ -90,15 +152,32 @@ class LayerStore:
                 f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
                 f"PARTITIONED BY ({S.PARTITION_COLUMN}) LOCATION '{location}'"
             )
-        self.sync_catalog()
-
-    def sync_catalog(self) -> None:
-        """Register month partitions written through paths with the catalog."""
+        self.declared = True
         for (layer, table) in S.TABLES:
-            declared = (self._location(layer, table) or "").rstrip("/").split(":", 1)[-1]
-            own = declared == self.path(layer, table).split(":", 1)[-1]
-            if own and self._exists(self.path(layer, table)):
-                self.spark.sql(f"ALTER TABLE `{layer}`.`{table}` RECOVER PARTITIONS")
+            self._register(layer, table)
+
+    def _register(self, layer: str, table: str) -> None:
+        """Point the catalog's month partitions at the folders in use.  Tables
+        that the catalog has elsewhere are left alone."""
+        declared = self._location(layer, table) if (layer, table) in S.TABLES else None
+        if (declared or "").rstrip("/").split(":", 1)[-1] != self.path(layer, table).split(":", 1)[-1]:
+            return
+        name = f"`{layer}`.`{table}`"
+        known = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        folders = self._folders(layer, table, self.snapshot(layer, table))
+        for month in known - set(folders):
+            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({self._month_spec(month)})")
+        for month, version in folders.items():
+            spec, place = self._month_spec(month), self._folder(layer, table, month, version)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{place}'")
+
+    @staticmethod
+    def _month_spec(month: str) -> str:
+        return f"{S.PARTITION_COLUMN}=" + ("null" if month == NULL_MONTH else f"DATE'{month}'")
+
+    def _folder(self, layer: str, table: str, month: str, version: str) -> str:
+        return f"{self.path(layer, table)}/version={version}/{S.PARTITION_COLUMN}={month}"
 
     def _location(self, layer: str, table: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").where(
@@ -130,15 +209,19 @@ class LayerStore:
 
     # ---------------------------------------------------------- reading
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The stored table (empty, with its schema, if nothing was written)."""
+    def read(self, layer: str, table: str, at: int | None = None) -> DataFrame:
+        """The stored table (empty, with its schema, if nothing was written),
+        as it is now or as write number ``at`` left it.  Later writes don't
+        change what the returned rows are."""
         schema = self.schema(layer, table)
-        path = self.path(layer, table)
-        if not self._exists(path):
+        folders = self._folders(layer, table, self.snapshot(layer, table) if at is None else at)
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        paths = [self._folder(layer, table, month, version) for month, version in sorted(folders.items())]
+        rows = self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*paths)
+        return rows.select(*schema.names)
 
-    def read_months(self, layer: str, table: str, months: DataFrame) -> DataFrame:
+    def read_months(self, layer: str, table: str, months: DataFrame, at: int | None = None) -> DataFrame:
         """Stored rows of the months listed in ``months`` (column report_month).
 
         The months, one row per calendar month, are collected and become a
@@ -147,57 +230,39 @@ class LayerStore:
         listed = {r[0] for r in months.select(S.PARTITION_COLUMN).distinct().collect()}
         month = F.col(S.PARTITION_COLUMN)
         wanted = month.isin(sorted(listed - {None}))
-        return self.read(layer, table).where(wanted | month.isNull() if None in listed else wanted)
+        return self.read(layer, table, at).where(wanted | month.isNull() if None in listed else wanted)
 
     # ---------------------------------------------------------- writing
 
-    def write_months(self, layer: str, table: str, df: DataFrame) -> None:
-        """Replace every month present in ``df`` with its rows (dynamic
-        partition overwrite); months absent from ``df`` are not touched.
+    def write_months(self, layer: str, table: str, df: DataFrame, emptied: Iterable[_dt.date | None] = ()) -> None:
+        """Replace every month present in ``df`` with its rows, and leave the
+        months ``emptied`` without any unless ``df`` has some; all as one unit.
+        Other months are not touched.
 
         Rows are brought together by month first, so a month has as many files
         as its size asks for, not one from every task."""
         _, key, _ = S.STORED_TABLES[(layer, table)]
         cols = [f.name for f in self.schema(layer, table).fields]
+        before = self.snapshot(layer, table)
+        version = f"{before + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path(layer, table)}/version={version}"
         (
             df.select(*cols)
             .hint("rebalance", F.col(S.PARTITION_COLUMN))
             .sortWithinPartitions(S.PARTITION_COLUMN, *key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.PARTITION_COLUMN)
-            .parquet(self.path(layer, table))
-        )
-
-    def clear_month(self, layer: str, table: str, month: _dt.date) -> None:
-        """Make one month partition empty (an overwrite with no rows)."""
-        schema = T.StructType(
-            [f for f in self.schema(layer, table).fields if f.name != S.PARTITION_COLUMN]
+            .write.partitionBy(S.PARTITION_COLUMN)
+            .parquet(folder)
         )
-        target = f"{self.path(layer, table)}/{S.PARTITION_COLUMN}={month.isoformat()}"
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+        written = {name.split("=", 1)[1]: version for name in self._names(folder) if "=" in name}
+        gone = {month.isoformat() if month else NULL_MONTH for month in emptied}
+        kept = {m: v for m, v in self._folders(layer, table, before).items() if m not in gone}
+        self._commit(layer, table, before + 1, kept | written)
 
-    def replace_months(self, layer: str, table: str, df: DataFrame, months: list[_dt.date],
-                       present: set[_dt.date] | None = None) -> None:
+    def replace_months(self, layer: str, table: str, df: DataFrame, months: list[_dt.date]) -> None:
         """Replace the listed months with the rows of ``df`` in them; a listed
-        month without rows ends up empty (as a delete-then-insert would).
-
-        ``present`` may name the months known to have rows (callers often
-        know it from a cheaper query); otherwise it is computed from ``df``.
-        """
-        month_set = [_dt.date(m.year, m.month, 1) for m in months]
-        rows = df.where(F.col(S.PARTITION_COLUMN).isin(month_set))
-        if present is None:
-            present = {
-                r[0] for r in rows.select(S.PARTITION_COLUMN).distinct().collect()
-            }  # at most len(months) rows
-        if present & set(month_set):
-            self.write_months(layer, table, rows)
-        for m in month_set:
-            if m not in present and self._exists(
-                f"{self.path(layer, table)}/{S.PARTITION_COLUMN}={m.isoformat()}"
-            ):
-                self.clear_month(layer, table, m)
+        month without rows ends up empty (as a delete-then-insert would)."""
+        month_set = sorted({_dt.date(m.year, m.month, 1) for m in months})
+        self.write_months(layer, table, df.where(F.col(S.PARTITION_COLUMN).isin(month_set)), emptied=month_set)
 
     def upsert(self, layer: str, table: str, updates: DataFrame) -> None:
         """Insert new keys and overwrite every value of matched keys; stored

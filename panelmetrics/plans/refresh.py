@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,50 +50,52 @@ def load_raw(store: LayerStore, raw: DataFrame) -> None:
 
 
 def ingest_into_raw(store: LayerStore, manifest: DataFrame, lines: DataFrame) -> IG.IngestReport:
-    """Apply every accepted feed file to the stored raw layer.
-
-    The feed is parsed and reduced to kept lines once; that result is
-    persisted for the run (recomputed from the feed if an executor is lost)
-    and feeds the acceptance, the per-file outcome and the merge.  Only the
-    raw months holding an updated key are read, merged and rewritten.
-    Returns the run's per-file report, whose ``result`` is the stored table
-    after the load.
+    """Apply every accepted feed file to the stored raw layer, as one unit.
+
+    The feed is parsed once; the parsed lines, the kept lines and the net
+    updates are each written to the work folder, where acceptance, per-file
+    outcome and merge read them.  Only the raw months holding an updated key
+    are read, merged and rewritten, and the check afterwards reads no rows of
+    the others.  Returns the run's per-file report, whose ``result`` is the
+    stored table after the load.
     """
-    kept = IG.kept_lines(parse_feed_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        updates = with_partition(IG.feed_updates(manifest, lines, kept), "raw", "case_counts")
-        touched = updates.select(S.PARTITION_COLUMN).distinct()
-        # Every updated key lies in a touched month, so the stored keys of
-        # those months are all the outcome needs to tell inserts from updates.
-        stored = store.read_months("raw", "case_counts", touched)
-        # Per-file outcome and verdicts, written before the table changes under them.
-        outcome = _materialise(
-            store, IG.upsert_outcome_by_file(stored, manifest, lines, kept),
-            "outcome")
-        acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
-        quality = _materialise(store, Q.feed_quality(parse_feed_lines(lines)), "quality")
-        for row in acceptance.where("status != 'loaded'").groupBy("status").count().collect():
-            log.warning("feed files not loaded, %s: %d", row["status"], row["count"])
-        # Calendar months of the updated keys (one row per month).
-        updated_months = sorted(
-            r[0] for r in updates.select(X.month_start(F.col("report_date"))).distinct().collect()
-        )
-        merged = IG.merge_measures(stored, updates.drop(S.PARTITION_COLUMN))
-        store.write_months("raw", "case_counts", with_partition(merged, "raw", "case_counts"))
-    finally:
-        kept.unpersist()
-    result = store.read("raw", "case_counts").drop(S.PARTITION_COLUMN)
+    parsed = _materialise(store, parse_feed_lines(lines), "parsed")
+    kept = _materialise(store, IG.kept_lines(parsed), "kept")
+    updates = _materialise(store, with_partition(IG.feed_updates(manifest, lines, kept), "raw", "case_counts"), "updates")
+    # Every updated key lies in a touched month, so the stored keys of those
+    # months are all the outcome needs to tell inserts from updates.
+    stored = store.read_months("raw", "case_counts", updates.select(S.PARTITION_COLUMN).distinct())
+    acceptance = _materialise(store, IG.feed_file_acceptance(manifest, lines, kept), "acceptance")
+    for row in acceptance.where("status != 'loaded'").groupBy("status").count().collect():
+        log.warning("feed files not loaded, %s: %d", row["status"], row["count"])
+    # Calendar months of the updated keys (one row per month).
+    updated_months = sorted(r[0] for r in updates.select(X.month_start(F.col("report_date"))).distinct().collect())
     report = IG.IngestReport(
         acceptance=acceptance,
-        quality=quality,
-        outcome=outcome,
-        result=result,
+        quality=_materialise(store, Q.feed_quality(parsed), "quality"),
+        outcome=_materialise(store, IG.upsert_outcome_by_file(stored, manifest, lines, kept), "outcome"),
+        result=stored,
         updated_months=updated_months,
     )
-    Q.verify_load(Q.post_load_check(result))
+    merged = IG.merge_measures(stored, updates.drop(S.PARTITION_COLUMN))
+    store.write_months("raw", "case_counts", with_partition(merged, "raw", "case_counts"))
+    report.check = Q.verify_load(stored_load_check(store))
+    report.result = store.read("raw", "case_counts").drop(S.PARTITION_COLUMN)
     return report
 
 
+def stored_load_check(store: LayerStore) -> DataFrame:
+    """``row_count`` and ``null_key_rows`` of the stored raw layer.
+
+    Neither reads the stored rows: the count needs no column, so it comes from
+    the file footers, and footers also say which files hold no null keys.
+    """
+    raw = store.read("raw", "case_counts")
+    no_key = raw.where(F.col("report_date").isNull() | F.col("county_fips").isNull())
+    counts = raw.agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.withColumn("null_key_rows", no_key.agg(F.count(F.lit(1))).scalar())
+
+
 def ingest_csv_files(store: LayerStore, manifest: DataFrame, files: DataFrame) -> IG.IngestReport:
     """Apply delivered CSV files (``file_name``, ``csv_text``) to the stored raw
     layer.  Their own headers decide whether they load; the files are scanned
@@ -130,13 +132,14 @@ class StagingRuleError(RuntimeError):
 
 
 def restage(store: LayerStore, months: list[_dt.date], now: Column | None = None,
-            on_bad_month: str = "empty") -> clean.StagingResult:
+            on_bad_month: str = "empty", watch: Callable[[DataFrame], DataFrame] | None = None) -> clean.StagingResult:
     """Replace the listed staging months with freshly cleaned raw rows.
 
     A month with no raw rows ends up empty.  For a month that breaks a
     staging rule, ``on_bad_month`` chooses: 'empty' leaves it out whole (its
     staging rows are what the staging build gives: none), 'keep' keeps its
-    stored rows, and 'fail' raises before anything is written.
+    stored rows, and 'fail' raises before anything is written.  ``watch`` may
+    add an observation to the rows that are written.
     """
     if on_bad_month not in ("empty", "keep", "fail"):
         raise ValueError("on_bad_month must be 'empty', 'keep' or 'fail'")
@@ -148,20 +151,16 @@ def restage(store: LayerStore, months: list[_dt.date], now: Column | None = None
     staged = res.staged.where(F.col(S.PARTITION_COLUMN).isin(months))
     status = res.month_status.where(F.col(S.PARTITION_COLUMN).isin(months)).collect()  # <= len(months)
     bad = {r[0] for r in status if r["broken_rows"] > 0}
-    present = {r[0] for r in status if r["broken_rows"] == 0}
     if bad:
         log.warning("staging rules broken; months left out: %s", sorted(bad))
         if on_bad_month == "fail":
             raise StagingRuleError(f"staging rules broken in {sorted(bad)}")
     keep = [m for m in months if not (on_bad_month == "keep" and m in bad)]
-    store.replace_months("staging", "case_counts", staged, keep, present=present)
+    store.replace_months("staging", "case_counts", watch(staged) if watch else staged, keep)
     res.left_out = sorted(bad)
     return res
 
 
-REJECTS_TABLE = "case_counts_rejects"
-
-
 def stage_rows(store: LayerStore, raw: DataFrame, first: _dt.date = S.DEFAULT_FIRST_MONTH,
                last: _dt.date = S.DEFAULT_LAST_MONTH, on_violation: str = "exclude_month",
                now: Column | None = None) -> clean.StagingResult:
@@ -176,27 +175,17 @@ def stage_rows(store: LayerStore, raw: DataFrame, first: _dt.date = S.DEFAULT_FI
     months = month_list(first, last)
     res = clean.build_staging(raw, first, last, now=now, on_violation=on_violation)
     status = res.month_status.collect()  # one row per month with raw rows
-    if on_violation == "quarantine":
-        present = {r[0] for r in status if r["rows"] > r["broken_rows"]}
-    else:
-        present = {r[0] for r in status if r["broken_rows"] == 0}
-        bad = sorted(r[0] for r in status if r["broken_rows"] > 0)
-        if bad:
-            log.warning("staging rules broken; months left out: %s", bad)
-    store.replace_months("staging", "case_counts", res.staged, months, present=present)
-    res.rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        S.PARTITION_COLUMN).parquet(f"{store.path('staging', REJECTS_TABLE)}")
+    bad = sorted(r[0] for r in status if r["broken_rows"] > 0)
+    if bad and on_violation != "quarantine":
+        log.warning("staging rules broken; months left out: %s", bad)
+    store.replace_months("staging", "case_counts", res.staged, months)
+    store.replace_months("staging", "case_counts_rejects", res.rejected, months)
     return res
 
 
 def read_rejects(store: LayerStore) -> DataFrame:
     """Rows set aside by staging rules, with the rules each breaks."""
-    path = store.path("staging", REJECTS_TABLE)
-    schema = "report_date date, county_fips string, broken_rules array<string>, " \
-             "case_fatality_rate decimal(14,2), report_month date"
-    if not store._exists(path):
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(path)
+    return store.read("staging", "case_counts_rejects")
 
 
 # ------------------------------------------------------------------ metrics
@@ -213,8 +202,7 @@ def metric_rows(staging: DataFrame, k: int = 100, window_scope: str = "month",
 
 
 def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert", k: int = 100,
-                tables=METRIC_TABLES, now: Column | None = None,
-                present: set[_dt.date] | None = None) -> None:
+                tables=METRIC_TABLES, now: Column | None = None) -> None:
     """Recompute the metric tables for the listed months from stored staging.
 
     Windows see only the listed months' rows (month-scoped windows restart
@@ -227,14 +215,11 @@ def run_metrics(store: LayerStore, months: list[_dt.date], mode: str = "upsert",
     months = sorted({_dt.date(m.year, m.month, 1) for m in months})
     staging = store.read("staging", "case_counts").where(F.col(S.PARTITION_COLUMN).isin(months))
     rows = metric_rows(staging, k, now=now)
-    if mode == "replace" and present is None:
-        # Months with staging rows are the months with metric rows.
-        present = {r[0] for r in staging.select(S.PARTITION_COLUMN).distinct().collect()}
     for name in tables:
         if mode == "upsert":
             store.upsert("analytics", name, rows[name])
         else:
-            store.replace_months("analytics", name, rows[name], months, present=present)
+            store.replace_months("analytics", name, rows[name], months)
 
 
 # ----------------------------------------------------------------- backfill
@@ -246,30 +231,21 @@ def _progress_dir(store: LayerStore, first: _dt.date, last: _dt.date) -> str:
     return f"{store.root}/_backfill_progress/{first.isoformat()}_{last.isoformat()}"
 
 
-def _fs(store: LayerStore, path: str):
-    jvm = store.spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _done_stages(store: LayerStore, first: _dt.date, last: _dt.date) -> set[str]:
     """Stages already finished for this month range (one marker file each)."""
-    path, fs = _fs(store, _progress_dir(store, first, last))
-    if not fs.exists(path):
-        return set()
-    return {status.getPath().getName() for status in fs.listStatus(path)}
+    return set(store._names(_progress_dir(store, first, last)))
 
 
 def _mark_done(store: LayerStore, stage: str, first: _dt.date, last: _dt.date) -> None:
     """Record a finished stage with an empty marker file in the shared folder."""
-    path, fs = _fs(store, f"{_progress_dir(store, first, last)}/{stage}")
+    path, fs = store._file_system(f"{_progress_dir(store, first, last)}/{stage}")
     fs.create(path, True).close()
 
 
 def _clear_progress(store: LayerStore, first: _dt.date, last: _dt.date) -> None:
     """Remove the marker files that this backfill made."""
     for stage in BACKFILL_STAGES:
-        path, fs = _fs(store, f"{_progress_dir(store, first, last)}/{stage}")
+        path, fs = store._file_system(f"{_progress_dir(store, first, last)}/{stage}")
         fs.delete(path, False)
 
 
@@ -280,24 +256,18 @@ def backfill(store: LayerStore, first: _dt.date, last: _dt.date, k: int = 100,
     Each stage covers every month in one plan (no loop over months) and
     replaces those months as units.  Finished stages are recorded, so a
     restart resumes with the next one; when the last one is done the record is
-    cleared, so a later backfill rebuilds everything from raw as it is then.  ``stop_after`` ends the run after the named stage (used to
-    exercise restarts).  Returns the months left out by staging rules.
+    cleared, so a later backfill rebuilds everything from raw as it is then.
+    ``stop_after`` ends the run after the named stage (used to exercise restarts).  Returns the months left out by staging rules.
     """
     months = month_list(first, last)
     done = _done_stages(store, months[0], months[-1])
     left_out: list[_dt.date] = []
-    present = None
     for stage in BACKFILL_STAGES:
         if stage not in done:
             if stage == "staging":
                 left_out = restage(store, months, now=now).left_out
             else:
-                if present is None:
-                    staged = store.read("staging", "case_counts").where(
-                        F.col(S.PARTITION_COLUMN).isin(months))
-                    present = {r[0] for r in staged.select(S.PARTITION_COLUMN).distinct().collect()}
-                run_metrics(store, months, mode="replace", k=k, tables=(stage,), now=now,
-                            present=present)
+                run_metrics(store, months, mode="replace", k=k, tables=(stage,), now=now)
             _mark_done(store, stage, months[0], months[-1])
         if stop_after == stage:
             break

@@ -156,7 +156,33 @@ WEEKLY_SCHEMA = T.StructType(
     ]
 )
 
-# Everything a store can hold: the declared tables and the weekly summary.
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("county_fips", T.StringType()),
+        T.StructField("broken_rules", T.ArrayType(T.StringType())),
+        T.StructField("case_fatality_rate", T.DecimalType(14, 2)),
+    ]
+)
+
+RATE_SPREAD_SCHEMA = T.StructType(
+    [T.StructField("report_date", T.DateType())]
+    + [T.StructField(c, T.DecimalType(12, 4)) for c in ("least", "q1", "median", "q3", "greatest")]
+)
+
+COVERAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("state_name", T.StringType()),
+        T.StructField("county_fips", T.StringType()),
+        T.StructField("days", T.IntegerType()),
+    ]
+)
+
+# Everything a store can hold: the declared tables, the weekly summary, the
+# rows that staging rules set aside, and figures kept for later questions.
 STORED_TABLES = TABLES | {
+    ("staging", "case_counts_rejects"): (REJECTS_SCHEMA, KEY, "report_date"),
+    ("analytics", "daily_rate_spread"): (RATE_SPREAD_SCHEMA, ("report_date",), "report_date"),
+    ("analytics", "daily_coverage"): (COVERAGE_SCHEMA, ("county_fips", "state_name"), PARTITION_COLUMN),
     ("analytics", "weekly_summary"): (WEEKLY_SCHEMA, ("week_start_date",), "week_start_date"),
 }
