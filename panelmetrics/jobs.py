@@ -665,6 +665,19 @@ def reporting_coverage_by_period(spark: SparkSession, data_dir: str) -> DataFram
     return history.coverage_by_period(store.read("analytics", "daily_coverage"))
 
 
+def continuous_metrics_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store metrics whose windows cross month boundaries, apply the feed, carry
+    its changes into all later rows, and return the state table."""
+    from panelmetrics.plans import continuous, refresh
+
+    store = _store(spark, "continuous")
+    refresh.load_raw(store, tables.raw_counts(spark, data_dir))
+    refresh.restage(store, refresh.month_list(S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH))
+    continuous.rebuild_from(store, S.DEFAULT_FIRST_MONTH)
+    continuous.refresh_continuous(store, *_feed(spark, data_dir))
+    return _drop_month(store.read("analytics", "state_metrics_continuous")).drop("created_at")
+
+
 def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw_counts and the feed, then take the files delivered in April
     2022 back out and list the raw rows that this changes."""

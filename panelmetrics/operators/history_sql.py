@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelmetrics.operators.metrics_sql import COUNTY_CTE, STAGING_CTE, _with
+from panelmetrics.operators.metrics_sql import COUNTY_CTE, STAGING_CTE, STATE_CTE, _with
 
 CORRECTED_CASE_SERIES_SQL = """
 WITH readings AS (
@@ -53,3 +53,7 @@ SELECT period_type,
     CASE period_type WHEN 'all' THEN 'year' ELSE period_type END, report_date) AS DATE) END AS period_start,
   count(DISTINCT county_fips) AS counties_reporting, count(DISTINCT state_name) AS states_reporting
 FROM staging, periods GROUP BY 1, 2"""
+
+#: Over the raw table after the feed.
+CONTINUOUS_STATE_METRICS_SQL = _with(STAGING_CTE, STATE_CTE.replace("PARTITION BY m, state_name", "PARTITION BY state_name")) + """
+SELECT * FROM states"""

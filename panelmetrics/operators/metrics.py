@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from panelmetrics import schema as S
 from panelmetrics.functions import exprs as X
 
-SCOPES = ("month", "continuous")
+#: Digits of the averages and growth rates of national and state sums, by
+#: window scope.
+SCOPES = {"month": 10, "continuous": 20}
 
 
 def _check_scope(window_scope: str) -> None:
     if window_scope not in SCOPES:
-        raise ValueError(f"window_scope must be one of {SCOPES}")
+        raise ValueError(f"window_scope must be one of {tuple(SCOPES)}")
 
 
 def _time_window(window_scope: str, *entity: str, order: str = "metric_date"):
@@ -65,16 +67,16 @@ def _window_stats(df: DataFrame, w, means=(), growths=(), trends=()) -> DataFram
     return df.select("*", *cols)
 
 
-def seven_row_mean(v: str) -> Column:
+def seven_row_mean(v: str, precision: int = 10) -> Column:
     """Exact mean of ``v`` over this row and up to six before, 2 places."""
-    return X.ratio(F.col(f"_s7_{v}"), F.col(f"_c7_{v}"))
+    return X.ratio(F.col(f"_s7_{v}"), F.col(f"_c7_{v}"), precision)
 
 
-def growth_rate(v: str) -> Column:
+def growth_rate(v: str, precision: int = 10) -> Column:
     """Percent change from the previous row; 0 when there is none or it is <= 0."""
     prev = F.col(f"_prev_{v}")
-    return F.when(prev > 0, X.ratio((F.col(v) - prev) * 100, prev)).otherwise(
-        F.lit(0).cast("decimal(10,2)")
+    return F.when(prev > 0, X.ratio((F.col(v) - prev) * 100, prev, precision)).otherwise(
+        F.lit(0).cast(f"decimal({precision},2)")
     )
 
 
@@ -139,10 +141,14 @@ def daily_national_metrics(
     now: Column | None = None,
 ) -> DataFrame:
     """National metric rows: totals plus 7-row averages and growth rates."""
-    daily = national_totals(staging, exclude_anomalies).withColumn(
-        S.PARTITION_COLUMN, X.month_start(F.col("metric_date"))
-    )
+    return national_windows(national_totals(staging, exclude_anomalies), window_scope, now)
+
+
+def national_windows(totals: DataFrame, window_scope: str = "month", now: Column | None = None) -> DataFrame:
+    """Add averages and growth rates to daily national totals."""
+    daily = totals.withColumn(S.PARTITION_COLUMN, X.month_start(F.col("metric_date")))
     w = _time_window(window_scope)
+    digits = SCOPES[window_scope]
     stats = _window_stats(daily, w, means=("new_cases_total", "new_deaths_total"),
                           growths=("new_cases_total", "new_deaths_total"))
     out = stats.select(
@@ -152,10 +158,10 @@ def daily_national_metrics(
         "cumulative_cases",
         "cumulative_deaths",
         "avg_case_fatality_rate",
-        seven_row_mean("new_cases_total").alias("cases_7day_avg"),
-        seven_row_mean("new_deaths_total").alias("deaths_7day_avg"),
-        growth_rate("new_cases_total").alias("cases_growth_rate"),
-        growth_rate("new_deaths_total").alias("deaths_growth_rate"),
+        seven_row_mean("new_cases_total", digits).alias("cases_7day_avg"),
+        seven_row_mean("new_deaths_total", digits).alias("deaths_7day_avg"),
+        growth_rate("new_cases_total", digits).alias("cases_growth_rate"),
+        growth_rate("new_deaths_total", digits).alias("deaths_growth_rate"),
         "counties_reporting",
         "states_reporting",
         "data_quality_score",
@@ -187,10 +193,14 @@ def state_metrics(
 ) -> DataFrame:
     """State metric rows: totals, 7-row averages per state, and ranks of new
     cases and new deaths among the date's states (ties share, gaps follow)."""
-    daily = state_totals(staging).withColumn(
-        S.PARTITION_COLUMN, X.month_start(F.col("metric_date"))
-    )
+    return state_windows(state_totals(staging), window_scope, now)
+
+
+def state_windows(totals: DataFrame, window_scope: str = "month", now: Column | None = None) -> DataFrame:
+    """Add averages and ranks to daily state totals."""
+    daily = totals.withColumn(S.PARTITION_COLUMN, X.month_start(F.col("metric_date")))
     w = _time_window(window_scope, "state_name")
+    digits = SCOPES[window_scope]
     by_date = Window.partitionBy("metric_date")
     stats = _window_stats(daily, w, means=("new_cases", "new_deaths"))
     return stats.select(
@@ -201,8 +211,8 @@ def state_metrics(
         "cumulative_cases",
         "cumulative_deaths",
         "case_fatality_rate",
-        seven_row_mean("new_cases").alias("cases_7day_avg"),
-        seven_row_mean("new_deaths").alias("deaths_7day_avg"),
+        seven_row_mean("new_cases", digits).alias("cases_7day_avg"),
+        seven_row_mean("new_deaths", digits).alias("deaths_7day_avg"),
         F.rank().over(by_date.orderBy(F.desc("new_cases"))).cast("int").alias("cases_rank"),
         F.rank().over(by_date.orderBy(F.desc("new_deaths"))).cast("int").alias("deaths_rank"),
         "counties_count",

@@ -281,9 +281,9 @@ def trend_distribution(hotspots: DataFrame) -> DataFrame:
 
 
 TABLE_DESCRIPTIONS = {
-    "daily_national_metrics": "National totals, 7-row averages and growth rates per day",
-    "state_metrics": "Per-state totals, 7-row averages and daily ranks",
-    "county_metrics": "Each day's top counties by new cases, with trends",
+    "daily_national_metrics": "Daily national-level aggregates",
+    "state_metrics": "State-level daily metrics with rankings",
+    "county_metrics": "Top 100 counties per day with trends",
 }
 
 

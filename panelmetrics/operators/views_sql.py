@@ -119,9 +119,9 @@ GROUP BY trend_direction ORDER BY county_count DESC, trend_direction"""
 
 METRIC_TABLE_SUMMARY_SQL = _ALL + """
 SELECT 'daily_national_metrics' AS table_name,
-  'National totals, 7-row averages and growth rates per day' AS description,
+  'Daily national-level aggregates' AS description,
   max(metric_date) AS latest_date, count(*) AS row_count FROM national
-UNION ALL SELECT 'state_metrics', 'Per-state totals, 7-row averages and daily ranks',
+UNION ALL SELECT 'state_metrics', 'State-level daily metrics with rankings',
   max(metric_date), count(*) FROM states
-UNION ALL SELECT 'county_metrics', 'Each day''s top counties by new cases, with trends',
+UNION ALL SELECT 'county_metrics', 'Top 100 counties per day with trends',
   max(metric_date), count(*) FROM counties"""

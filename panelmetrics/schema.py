@@ -178,10 +178,30 @@ COVERAGE_SCHEMA = T.StructType(
     ]
 )
 
+RECENT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("county_fips", T.StringType()),
+        T.StructField("positive_new_cases", T.IntegerType()),
+    ]
+)
+
+
+def _wider(schema: T.StructType) -> T.StructType:
+    """The schema with more digits for averages and growth rates."""
+    narrow, wide = T.DecimalType(10, 2), T.DecimalType(20, 2)
+    return T.StructType([T.StructField(f.name, wide if f.dataType == narrow else f.dataType) for f in schema])
+
+
 # Everything a store can hold: the declared tables, the weekly summary, the
-# rows that staging rules set aside, and figures kept for later questions.
+# rows that staging rules set aside, metrics whose windows cross months, and
+# figures kept for later questions.
 STORED_TABLES = TABLES | {
     ("staging", "case_counts_rejects"): (REJECTS_SCHEMA, KEY, "report_date"),
+    ("staging", "recent_counts"): (RECENT_SCHEMA, KEY, "report_date"),
+    ("analytics", "national_metrics_continuous"): (_wider(NATIONAL_SCHEMA), ("metric_date",), "metric_date"),
+    ("analytics", "state_metrics_continuous"): (_wider(STATE_SCHEMA), ("metric_date", "state_name"), "metric_date"),
+    ("analytics", "county_metrics_continuous"): (COUNTY_SCHEMA, ("metric_date", "county_fips"), "metric_date"),
     ("analytics", "daily_rate_spread"): (RATE_SPREAD_SCHEMA, ("report_date",), "report_date"),
     ("analytics", "daily_coverage"): (COVERAGE_SCHEMA, ("county_fips", "state_name"), PARTITION_COLUMN),
     ("analytics", "weekly_summary"): (WEEKLY_SCHEMA, ("week_start_date",), "week_start_date"),

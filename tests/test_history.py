@@ -8,9 +8,10 @@ import pytest
 import oracle
 from panelmetrics import jobs
 from panelmetrics import schema as S
-from panelmetrics.operators import dashboard, history, views_sql
+from panelmetrics.operators import dashboard, history, metrics_sql, views_sql
 from panelmetrics.operators import history_sql as HS
 from panelmetrics.plans import ingest_sql
+from panelmetrics.plans.layers import LayerStore
 
 D = dt.date
 
@@ -68,3 +69,18 @@ def test_dashboard_figures_come_from_stored_tables(spark, small_dir):
                 if name not in key and name != "description":
                     want[(view, item, name)] = value.isoformat() if isinstance(value, D) else value
     assert len({view for view, _, _ in got}) == 17 and got == want
+
+
+def test_continuous_metrics_equal_a_full_rebuild(spark, small_dir):
+    con = oracle.duck(small_dir)
+    con.execute(f"CREATE TABLE after_feed AS {ingest_sql.INGEST_FEED_FILES_SQL}")
+    con.execute("CREATE OR REPLACE VIEW raw_counts AS SELECT * FROM after_feed")
+    found = jobs.continuous_metrics_after_feed(spark, small_dir)
+    oracle.assert_same(found, con, HS.CONTINUOUS_STATE_METRICS_SQL)
+    folder = found.inputFiles()[0].split("/analytics/")[0]
+    store = LayerStore(spark, folder)
+    national = store.read("analytics", "national_metrics_continuous")
+    oracle.assert_same(national.select("metric_date", "cases_7day_avg", "deaths_7day_avg", "cases_growth_rate", "deaths_growth_rate"),
+                       con, metrics_sql.NATIONAL_METRICS_CONTINUOUS_SQL)
+    counties = store.read("analytics", "county_metrics_continuous").drop(S.PARTITION_COLUMN)
+    oracle.assert_same(counties, con, metrics_sql.COUNTY_METRICS_CONTINUOUS_SQL)
