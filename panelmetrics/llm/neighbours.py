@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmetrics.llm.common import checkpoint
+from panelmetrics.llm.common import checkpoint, sample_rows
 
 #: Neighbours each node keeps.
 DEGREE = 20
@@ -20,6 +20,8 @@ STARTS, GROUP_NODES = 6, 512
 #: Nodes a search keeps in view, and how near a new one must rank for it to go on.
 VIEW, NEAR = 300, 40
 PIVOTS = 1000
+#: Nodes that a lonely one is compared with; one with fewer neighbours than this is lonely.
+SAMPLE, FEW = 1000, 10
 
 
 def usable(vector: Column) -> Column:
@@ -106,11 +108,30 @@ def meet_neighbours(nodes: DataFrame, edges: DataFrame, total: int) -> DataFrame
     return members.join(known, "id").withColumn("batch", batch).groupBy("batch").applyInPandas(met, "id bigint, other bigint, length double")
 
 
+def lead_in(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges from nodes that have hardly any to the nearest of a sample of all
+    nodes, so that a search from a vector far off the others reaches them."""
+    known = edges.groupBy("id").count().filter(F.col("count") >= FEW)
+    sample = sample_rows(nodes, "id", SAMPLE).toPandas()
+    ids = sample["id"].to_numpy()
+
+    def led(batches):
+        for rows in batches:
+            for node, vector in zip(rows["id"], rows["vector"]):
+                lengths = np.linalg.norm(np.stack(sample["vector"].to_numpy()).astype(np.float64) - vector, axis=1)
+                near = [i for i in np.argsort(lengths, kind="stable")[: DEGREE + 1] if ids[i] != node][:DEGREE]
+                yield pd.DataFrame({"id": node, "other": ids[near], "length": lengths[near]})
+
+    return nodes.join(known, "id", "left_anti").select("id", "vector").mapInPandas(led, "id bigint, other bigint, length double")
+
+
 def neighbour_graph(nodes: DataFrame, seed: int = 7) -> DataFrame:
     """``id``, ``other``, ``length``: each node's nearest nodes, found by
     letting neighbours of neighbours meet, round after round."""
     total = nodes.count()
     edges = checkpoint(nearest(first_neighbours(nodes, total, seed).dropDuplicates(["id", "other"]), DEGREE))
+    if total:
+        edges = checkpoint(edges.unionByName(lead_in(nodes, edges)).dropDuplicates(["id", "other"]))
     for _ in range(ROUNDS):
         new = meet_neighbours(nodes, edges, total)
         edges = checkpoint(nearest(edges.unionByName(new).groupBy("id", "other").agg(F.min("length").alias("length")), DEGREE))

@@ -9,8 +9,9 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelmetrics.llm import cells, resampling, whitening
+from panelmetrics.llm import cells, neighbours, resampling, whitening
 
 VECTORS = "vec_id long, embedding array<float>, weight string, node string"
 NAN, INF = float("nan"), float("inf")
@@ -139,3 +140,12 @@ def test_resampling_odd_tables(spark, make_docs):
     docs = spark.createDataFrame([(None, "a b"), (None, "c"), (5, "a b")], "doc_id long, text string")
     rows = resampling.resample(docs, nothing).collect()
     assert sorted((r.doc_id or 0, r.n_features, r["rank"]) for r in rows) == [(0, 4, None), (5, 3, None)]
+
+
+def test_a_vector_far_off_the_others_has_neighbours(make_vectors):
+    rng = np.random.default_rng(9)
+    heap = np.ones(16) + 0.05 * rng.normal(size=(1100, 16))
+    vectors = np.concatenate([[-np.ones(16)], heap]).astype(np.float32)
+    rows = neighbours.nearest_vectors(make_vectors(vectors), F.col("vec_id") == 0).collect()
+    lengths = np.linalg.norm(vectors[1:].astype(float) - vectors[0], axis=1)
+    assert len(rows) == 10 and max(r.score for r in rows) < np.median(lengths)
