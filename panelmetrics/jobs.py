@@ -698,10 +698,16 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of the delivered CSV files."""
+    """Typed records of the delivered CSV files, scanned once and stored with
+    the profile of their columns beside them."""
+    from panelmetrics.operators import profile
     from panelmetrics.sources import feed
 
-    return feed.parse_feed_lines(feed.csv_lines(tables.feed_csv(spark, data_dir)))
+    root = _store(spark, "scan").root
+    feed.parse_feed_lines(feed.csv_lines(tables.feed_csv(spark, data_dir))).write.parquet(f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
+    profile.column_profile(records, list(S.FEED_COLUMNS.values())).write.parquet(f"{root}/profile")
+    return records
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

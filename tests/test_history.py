@@ -84,3 +84,9 @@ def test_continuous_metrics_equal_a_full_rebuild(spark, small_dir):
                        con, metrics_sql.NATIONAL_METRICS_CONTINUOUS_SQL)
     counties = store.read("analytics", "county_metrics_continuous").drop(S.PARTITION_COLUMN)
     oracle.assert_same(counties, con, metrics_sql.COUNTY_METRICS_CONTINUOUS_SQL)
+
+
+def test_scanned_files_are_stored_with_their_profile(spark, small_dir):
+    records = jobs.feed_csv_scan(spark, small_dir)
+    profile = spark.read.parquet(records.inputFiles()[0].split("/records/")[0] + "/profile")
+    assert records.count() and {r[0] for r in profile.collect()} == set(S.FEED_COLUMNS.values())
