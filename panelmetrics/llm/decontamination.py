@@ -92,34 +92,37 @@ class GramIndex:
         found: dict[tuple[int, int], tuple[int, int]] = {}
         for number, band in rows[:2, first[shared >= self.shared[rows[0, first]]]].T.tolist():
             item, width = self.items[number], int(self.edits[number]) + 1
-            low = max(0, band * width - item.edits)
-            match = align(item.codes, codes[low : (band + 2) * width + len(item.codes) + item.edits], item.edits)
+            match = align(item.codes, codes, band * width - item.edits, (band + 2) * width + item.edits, item.edits)
             if match:
                 start, end, edits = match
-                key = (number, low + end)
-                found[key] = min(found.get(key, (edits, low + start)), (edits, low + start))
+                found[number, end] = min(found.get((number, end), (edits, start)), (edits, start))
         return [(self.items[n].item_id, start, end, edits) for (n, end), (edits, start) in sorted(found.items())]
 
 
-def align(item: np.ndarray, region: np.ndarray, edits: int) -> tuple[int, int, int] | None:
-    """Start, end and edits of the item's best alignment inside the region, if
-    it needs ``edits`` at most.  Each cell holds edits and start in one number,
-    so that the least of them is the alignment with fewest edits."""
+def align(item: np.ndarray, text: np.ndarray, low: int, high: int, edits: int) -> tuple[int, int, int] | None:
+    """Start, end and edits of the item's best alignment on the diagonals from
+    ``low`` to ``high`` of the text, if it needs ``edits`` at most.  Each cell
+    holds edits and start in one number, so that the least of them is the
+    alignment with fewest edits."""
+    first = max(0, low)
+    region = text[first : len(item) + high]
     exact = region.tobytes().find(item.tobytes())
     while exact >= 0 and exact % 4:
         exact = region.tobytes().find(item.tobytes(), exact + 1)
     if exact >= 0:
-        return exact // 4, exact // 4 + len(item), 0
-    one = 1 << 32
-    steps = np.arange(len(region) + 1, dtype=np.int64)
-    row = steps.copy()
-    for code in item:
-        best = row + one
-        best[1:] = np.minimum(best[1:], row[:-1] + one * (region != code))
-        row = np.minimum.accumulate(best - steps * one) + steps * one
-    end = int(np.argmin(row >> 32))
-    cost, start = int(row[end] >> 32), int(row[end] & (one - 1))
-    return (start, end, cost) if cost <= edits else None
+        return first + exact // 4, first + exact // 4 + len(item), 0
+    one, before = 1 << 32, first - low
+    steps = np.arange(high - low + 1, dtype=np.int64)
+    row, price = steps.copy(), steps * one
+    # Before and past the text stands a character that no item has.
+    padded = np.pad(region.astype(np.int64), (before, len(item) + high - first - len(region)), constant_values=-1)
+    for place, code in enumerate(item):
+        best = row + one * (padded[place : place + len(steps)] != code)
+        np.minimum(best[:-1], row[1:] + one, out=best[:-1])
+        row = np.minimum.accumulate(best - price) + price
+    ahead = int(np.argmin(row >> 32))
+    cost, start = int(row[ahead] >> 32), int(row[ahead] & (one - 1))
+    return (max(0, low + start), min(low + len(item) + ahead, len(text)), cost) if cost <= edits else None
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def same(left: DataFrame, right: DataFrame, *keys: str) -> Column:
     return reduce(and_, (left[k].eqNullSafe(right[k]) for k in keys))
 
 
+def word_count() -> Column:
+    """Words of ``text``; 0 for null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_to_weights(docs: DataFrame, seed: int = 7) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``repeats``
     and ``source`` for each row of ``docs``.
@@ -90,9 +95,8 @@ def mix_to_weights(docs: DataFrame, seed: int = 7) -> DataFrame:
     of the equally long ones are taken once more.  Empty documents take
     nothing; repeated rows are separate documents; no rows give no rows.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     order = F.xxhash64("doc_id", F.lit(seed))
-    sizes = checkpoint(docs.select("doc_id", "source", words.alias("size"), order.alias("draw")))
+    sizes = checkpoint(docs.select("doc_id", "source", word_count().alias("size"), order.alias("draw")))
     sizes = sizes.withColumn("slice", F.shiftrightunsigned("draw", 64 - SLICE_BITS))
     slices = checkpoint(sizes.groupBy("source", "size", "slice").agg(F.count("*").alias("n")))
     targets = checkpoint(source_targets(slices.select("source", (F.col("size") * F.col("n")).alias("size"))))
@@ -123,3 +127,17 @@ def mix_to_weights(docs: DataFrame, seed: int = 7) -> DataFrame:
     return drawn.join(budgets, same(drawn, budgets, "source")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * repeats).alias("taken"), repeats.alias("repeats"), drawn["source"]
     )
+
+
+def mix_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The mix itself: each row of ``docs`` with its ``text`` and the columns of
+    :func:`mix_to_weights`; ``repeats`` says how often the mix holds it.
+
+    Rows with the same doc_id, source and size can't be told apart by these, so
+    they all get the least of their repeats.
+    """
+    mixed = mix_to_weights(docs, seed)
+    keys = {name: F.col(name).alias(f"_{name}") for name in ("doc_id", "source", "size")}
+    shares = mixed.groupBy(*keys.values()).agg(*(F.min(c).alias(c) for c in ("source_size", "target", "taken", "repeats")))
+    texts = docs.select("doc_id", "source", word_count().alias("size"), "text")
+    return texts.join(shares, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))).select(*mixed.columns, "text")

@@ -94,8 +94,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the row of the smallest doc_id of each group; rows
-    without doc_id all stay."""
+    """``docs`` with only the row of the smallest doc_id of each group, once if it
+    is repeated; rows without doc_id all stay."""
     groups = near_duplicate_groups(docs, words, max_bits)
-    first = docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return first.unionByName(docs.filter("doc_id is null"))
