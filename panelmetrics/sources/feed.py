@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmetrics import schema as S
@@ -58,66 +59,72 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*cols)
 
 
-def csv_scan(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
-    """Scan headered feed CSVs, binding each file's cells by its own header.
-
-    Files name their columns in different orders, and Spark's CSV reader
-    binds every file by the first header's positions, so files are read as
-    text lines instead.  Each line gets its ``line_no`` within its file
-    (the header is line 1) without a per-file window: lines are counted per
-    input split, a running sum over the splits of a file (one row per split)
-    gives each split's first line, and a line's position inside its split
-    comes from its row id.  Each file's header line is then joined to its
-    lines, every line is split on separators outside double quotes (quoted
-    cells are unquoted and doubled quotes undone), and the required columns
-    are taken at their positions in that file's header (null when the
-    header lacks one).
-
-    Output: ``file_name``, ``line_no`` and the required feed columns as
-    text.  Quoted line breaks are not supported, so files still split
-    across tasks.
-    """
-    from pyspark.sql import Window
+def _csv_records(spark: SparkSession, paths) -> DataFrame:
+    """``file_name``, ``line_no`` and ``record`` of each record in CSV files.
 
-    text = spark.read.text(paths).select(
-        F.col("value"),
+    Files are read in splits, so a split can begin inside a quoted cell.  Each
+    split counts its records for both cases.  A running sum over the splits of
+    a file (one row per split) then tells which case holds, and the number of
+    its first record.  Only records with line breaks are put together again.
+    """
+    split, blank = Window.partitionBy("file_name", "_block"), F.col("value").isin("", "\r")
+    text = spark.read.option("lineSep", "\n").text(paths).select(
+        "value",
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
+        F.regexp_count("value", F.lit('"')).alias("_quotes"),
     )
-    splits = text.groupBy("file_name", "_block").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = text.join(splits, ["file_name", "_block"]).select(
-        "file_name",
-        (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-        "value",
-    )
-    headers = numbered.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("value"), sep, -1).alias("_names"))
-    lines = numbered.where(F.col("line_no") > 1).join(headers, "file_name")
-    # Split on separators outside double quotes, then unquote quoted cells.
-    outside_quotes = f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    cells = lines.select(
-        "file_name",
-        "line_no",
-        F.split(F.col("value"), outside_quotes, -1).alias("_cells"),
-        *[F.array_position(F.col("_names"), F.lit(h)).cast("int").alias(f"_p{i}")
-          for i, h in enumerate(S.REQUIRED_HEADERS)],
+    so_far = split.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    lines = text.withColumn("_inside", (F.sum("_quotes").over(so_far) - F.col("_quotes")) % 2)
+    for case in (0, 1):
+        starts = ((F.col("_inside") == case) & ~blank).cast("long")
+        lines = lines.withColumn(f"_starts{case}", starts).withColumn(f"_number{case}", F.sum(starts).over(so_far))
+
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "_block").agg(*(F.sum(c).alias(c) for c in ("_quotes", "_starts0", "_starts1")))
+    splits = splits.withColumn("_case", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2)
+    records = F.when(F.col("_case") == 0, F.col("_starts0")).otherwise(F.col("_starts1"))
+    splits = splits.select("file_name", "_block", "_case", F.coalesce(F.sum(records).over(earlier), F.lit(0)).alias("_first"))
+
+    within = F.when(F.col("_case") == 0, F.col("_number0")).otherwise(F.col("_number1"))
+    inside = F.col("_inside") != F.col("_case")
+    placed = lines.join(splits, ["file_name", "_block"]).where(inside | ~blank).select(
+        "file_name", (F.col("_first") + within).alias("line_no"), "_block", "_row", "value", (inside | (F.col("_quotes") % 2 == 1)).alias("_part")
     )
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_row", "value")))
+    joined = placed.where("_part").groupBy("file_name", "line_no").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"))
+    every = placed.where("not _part").select("file_name", "line_no", "value").unionByName(joined)
+    return every.select("file_name", "line_no", F.regexp_replace("value", "\r$", "").alias("record"))
 
-    def field(i: int) -> Column:
-        raw = F.when(F.col(f"_p{i}") > 0, F.element_at(F.col("_cells"), F.col(f"_p{i}")))
-        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        unquoted = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-        return F.when(quoted, unquoted).otherwise(raw)
 
-    return cells.select(
-        "file_name", "line_no", *[field(i).alias(h) for i, h in enumerate(S.REQUIRED_HEADERS)]
-    )
+def csv_scan(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
+    """Scan headered feed CSVs by path, binding each file's cells by its own header.
+
+    Files name their columns in different orders, and Spark's CSV reader binds
+    every file by the first header's positions.  So records are found first
+    and their cells taken at the places that their file's header gives.  Quoted
+    cells may hold separators, doubled quotes and line breaks, and large files
+    are still read by many tasks.  Lines end with LF or CRLF; quotes stand
+    around whole cells only.
+
+    Output: ``file_name`` (the path), ``line_no`` (the record's position, the
+    header being 1; empty lines don't count) and the required feed columns as
+    text, null for an empty cell and where the header lacks the column.
+    """
+    records = _csv_records(spark, paths)
+    options = {"sep": sep, "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
+
+    def cells(width: int) -> Column:
+        row = F.from_csv("record", F.lit(", ".join(f"c{i} string" for i in range(width))), options)
+        return F.array(*(row[f"c{i}"] for i in range(width)))
+
+    headers = records.where("line_no = 1")
+    width = headers.agg(F.max(F.regexp_count("record", F.lit(re.escape(sep))))).first()[0] or 0
+    names = headers.select("file_name", cells(width + 1).alias("_names"))
+    bound = records.where("line_no > 1").join(names, "file_name").select("file_name", "line_no", "_names", cells(width + 1).alias("_cells"))
+    places = {h: F.array_position("_names", F.lit(h)).cast("int") for h in S.REQUIRED_HEADERS}
+    return bound.select("file_name", "line_no", *(F.nullif(F.when(p > 0, F.get("_cells", p - 1)), F.lit("")).alias(h) for h, p in places.items()))
 
 
 #: Records of a delivered file handed on at a time.

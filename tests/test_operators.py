@@ -1,8 +1,11 @@
 """Operators without a job of their own: CSV scan, file manifest, renames,
 ordered dedupe, constraints, pivots and the hotspot detail table."""
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -54,6 +57,34 @@ def test_csv_scan_binds_by_header_and_keeps_file_order(spark, csv_dir):
     assert len(last) == 1 and last[0]["county_name"] == "Alpha" and last[0]["line_no"] == 3
 
 
+def test_csv_scan_of_files_in_many_splits(spark):
+    # Made-up cells with line breaks, quotes, separators and blanks; one file has CRLF lines.
+    rng, directory = random.Random(3), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pieces = ["a", "é", " ", ",", '"', "\n", "\n\n", "\r\n", "2020-03-01", "", ";"]
+    texts = {}
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n"), ("empty.csv", "\n")):
+        out = io.StringIO(newline="")
+        writer = csv.writer(out, lineterminator=end)
+        writer.writerow(rng.sample([*S.REQUIRED_HEADERS, "EXTRA"], 9))
+        for row in range(0 if name == "empty.csv" else 400):
+            writer.writerow("".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(9 if row % 7 else 5))
+            if row % 50 == 0:
+                out.write(end)
+        texts[name] = out.getvalue()
+        with open(os.path.join(directory, name), "w", newline="") as file:
+            file.write(texts[name])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        scanned = feed.csv_scan(spark, directory)
+        assert spark.read.text(directory).rdd.getNumPartitions() > 5
+        found = sorted((r["file_name"].rsplit("/", 1)[-1], *r[1:]) for r in scanned.na.fill("").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    whole = feed.csv_lines(spark.createDataFrame(list(texts.items()), "file_name string, csv_text string"))
+    assert found == sorted(tuple(r) for r in whole.na.fill("").collect()) and len(found) == 800
+
+
 def test_file_manifest_sizes(spark, csv_dir):
     rows = {r["file_name"].rsplit("/", 1)[-1]: r for r in feed.file_manifest(spark, csv_dir).collect()}
     assert rows["a.csv"]["byte_size"] == len(CSV_A.encode())
