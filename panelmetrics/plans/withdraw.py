@@ -44,19 +44,19 @@ def withdraw_files(store: LayerStore, manifest: DataFrame, lines: DataFrame, wit
     """
     withdrawn = F.coalesce(withdrawn, F.lit(False))
     gone, rest = manifest.where(withdrawn), manifest.where(~withdrawn)
-    kept = refresh._materialise(store, IG.kept_lines(parse_feed_lines(lines)), "kept")
+    kept = refresh.materialise(store, IG.kept_lines(parse_feed_lines(lines)), "kept")
     for row in IG.feed_file_acceptance(gone, lines, kept).groupBy("status").count().collect():
         log.warning("feed files withdrawn, %s before: %d", row["status"], row["count"])
     keys = IG.loadable_kept_lines(gone, lines, kept).select(*KEY).distinct()
-    keys = refresh._materialise(store, with_partition(keys, "raw", "case_counts"), "keys")
+    keys = refresh.materialise(store, with_partition(keys, "raw", "case_counts"), "keys")
 
     months = keys.select(S.PARTITION_COLUMN).distinct()
     keys = keys.drop(S.PARTITION_COLUMN)
     original = store.read_months("raw", "case_counts", months, at=base).join(keys, KEY, "left_semi")
     rebuilt = IG.merge_measures(original, IG.feed_updates(rest, lines, kept).join(keys, KEY, "left_semi"))
-    rebuilt = refresh._materialise(store, with_partition(rebuilt, "raw", "case_counts"), "rebuilt")
+    rebuilt = refresh.materialise(store, with_partition(rebuilt, "raw", "case_counts"), "rebuilt")
     stored = store.read_months("raw", "case_counts", months)
-    changes = refresh._materialise(store, changed_rows(keys, stored, rebuilt), "changes")
+    changes = refresh.materialise(store, changed_rows(keys, stored, rebuilt), "changes")
 
     days = {r[0] for r in changes.select(X.month_start(F.col("report_date"))).distinct().collect()}  # one per month
     if days:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmetrics import schema as S
+from panelmetrics.operators import clean, metrics
 from panelmetrics.plans import checked, refresh
 from panelmetrics.plans.layers import ConcurrentWriteError, LayerStore, with_partition
 from panelmetrics.session import fresh_root
@@ -108,3 +109,17 @@ def test_figures_counted_twice_are_taken_from_the_table(spark, monkeypatch):
 
     monkeypatch.setattr(refresh, "restage", once)
     assert checked.restage_watched(store, [D(2021, 1, 1)])["rows 2021-01"] == 2
+
+
+def test_staging_moves_no_rows_and_numbers_them_apart(spark):
+    days = [D(2021, month, day) for month in (1, 2, 3) for day in (1, 2, 3)]
+    staged = clean.build_staging(raw_rows(spark, days, 1).repartition(4)).staged
+    assert "Window" not in staged._jdf.queryExecution().executedPlan().toString()
+    assert staged.select("id").distinct().count() == staged.count() == len(days)
+
+
+def test_only_top_rows_carry_their_details(spark):
+    rows = [(D(2021, 1, 1), fips, cases, "S", fips, 0, 9, 1, None) for fips, cases in (("a", 5), ("b", 5), ("c", 4))]
+    columns = "report_date date, county_fips string, positive_new_cases int, state_name string, county_name string, death_new_count int, positive_total int, death_total int, case_fatality_rate decimal(5,2)"
+    marked = metrics.mark_top(spark.createDataFrame(rows, columns), 1)
+    assert {(r["county_fips"], r["_top"], r["county_name"]) for r in marked.collect()} == {("a", True, "a"), ("b", True, "b"), ("c", False, None)}
