@@ -31,8 +31,9 @@ CONTEXT = 200
 UNSEEN = 0.5
 #: Share of an entity's information that a term may disclose.
 MAX_DISCLOSURE = 0.85
-#: One in so many texts has a decoy, a place to compare the surroundings of entities with.
-DECOY_EVERY = 8
+#: Sets of texts whose decoys, places to compare the surroundings of entities with, are counted apart.
+DECOY_SETS = 8
+DECOYS = [f"decoy{i}" for i in range(DECOY_SETS)]
 #: Share of a class of terms near entities that may stand there by chance.
 MAX_CHANCE = 0.5
 #: Terms sent to every task; more are joined with the texts' words.
@@ -98,32 +99,31 @@ def context_terms(text: str) -> set[tuple[str, str | None]]:
     return pairs
 
 
-def decoy_terms(text: str) -> set[str]:
-    """Terms around a place picked without regard to entities, in one of
-    ``DECOY_EVERY`` texts.  Copies of a text have the same place."""
+def decoy_terms(text: str) -> tuple[int, set[str]]:
+    """Set of the text, and the terms around a place in it that is picked
+    without regard to entities.  Copies of a text have the same set and place."""
     draw = zlib.crc32(text[:64].encode("utf-8", "replace"))
-    if draw % DECOY_EVERY:
-        return set()
     place = len(text) * draw >> 32
-    return terms_of(text[max(0, place - CONTEXT) : place + CONTEXT])
+    return draw % DECOY_SETS, terms_of(text[max(0, place - CONTEXT) : place + CONTEXT])
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """How many documents have each ``entity``, each ``term`` and both near each
     other (``n``).  Rows of a term alone also tell in how many it stands near
-    any entity (``near``) and near a decoy (``decoy``)."""
+    any entity (``near``) and near a decoy of each set (``DECOYS``)."""
 
     def counted(batches):
         for batch in batches:
-            alone, near, decoys, pairs = Counter(), Counter(), Counter(), Counter()
+            alone, near, pairs, decoys = Counter(), Counter(), Counter(), [Counter() for _ in DECOYS]
             for value in batch.column(0):
                 text = value.as_py() or ""
                 found = context_terms(text)
                 alone.update(terms_of(text))
                 near.update({term for _, term in found if term})
-                decoys.update(decoy_terms(text))
+                own, around = decoy_terms(text)
+                decoys[own].update(around)
                 pairs.update(found)
-            terms = list(alone.keys() | decoys.keys())
+            terms = list(alone.keys() | set().union(*decoys))
             none = [0] * len(pairs)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -131,12 +131,13 @@ def count_terms(docs: DataFrame) -> DataFrame:
                     "term": pa.array(terms + [term for _, term in pairs], pa.string()),
                     "n": pa.array([alone[t] for t in terms] + list(pairs.values()), pa.int64()),
                     "near": pa.array([near[t] for t in terms] + none, pa.int64()),
-                    "decoy": pa.array([decoys[t] for t in terms] + none, pa.int64()),
                 }
+                | {name: pa.array([own[t] for t in terms] + none, pa.int64()) for name, own in zip(DECOYS, decoys)}
             )
 
-    parts = docs.select("text").mapInArrow(counted, "entity string, term string, n bigint, near bigint, decoy bigint")
-    return parts.groupBy("entity", "term").agg(*(F.sum(name).alias(name) for name in ("n", "near", "decoy")))
+    sums = ["n", "near", *DECOYS]
+    parts = docs.select("text").mapInArrow(counted, ", ".join(["entity string, term string", *(f"{name} bigint" for name in sums)]))
+    return parts.groupBy("entity", "term").agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def likeness(near: str) -> Column:
@@ -151,9 +152,14 @@ def telling_classes(terms: DataFrame, max_chance: float = MAX_CHANCE) -> list[in
     Rare words stand everywhere, so one beside an entity need not belong to it.
     Decoys tell how many terms of a class to expect near any place; a class
     counts if these explain at most the share ``max_chance`` of those found.
+    Every text has a decoy.  Entities are in few texts, so each set of decoys is
+    classed by itself: with all at once, common terms would seem to be near one
+    far more often than they can be near entities.
     """
-    sides = [F.struct(likeness(side).alias("kind"), *(F.col(s if s == side else "zero").alias(s) for s in ("near", "decoy"))) for side in ("near", "decoy")]
-    table = terms.withColumn("zero", F.lit(0).cast("long")).select(F.explode(F.array(*sides)).alias("row")).select("row.*")
+    none = F.lit(0).cast("long")
+    sides = [F.struct(likeness("near").alias("kind"), F.col("near").alias("near"), none.alias("decoy"))]
+    sides += [F.struct(likeness(own).alias("kind"), none.alias("near"), F.col(own).alias("decoy")) for own in DECOYS]
+    table = terms.select(F.explode(F.filter(F.array(*sides), lambda side: side["near"] + side["decoy"] > 0)).alias("row")).select("row.*")
     found = table.groupBy("kind").agg(F.sum("near").alias("near"), F.sum("decoy").alias("decoy")).collect()
     scale = sum(r.near for r in found) / max(1, sum(r.decoy for r in found))
     return [r.kind for r in found if r.near and scale * r.decoy <= max_chance * r.near]
@@ -169,7 +175,7 @@ def disclosing_terms(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) ->
     than one seen often.  Terms as common near any other place are left out.
     """
     counts = stored(count_terms(docs))
-    terms = counts.filter("entity is null").select("term", "n", "near", "decoy")
+    terms = counts.filter("entity is null").drop("entity")
     telling = terms.filter(likeness("near").isin(telling_classes(terms))).select("term", F.col("n").alias("with_term"))
     with_entity = counts.filter("entity is not null and term is null").select("entity", F.col("n").alias("with_entity"))
     together = counts.filter("entity is not null and term is not null").select("entity", "term", F.col("n").alias("together"))

@@ -139,6 +139,13 @@ def test_terms_that_reveal_an_entity(make_docs):
     assert "zorblax" in terms and len(terms) < 5
 
 
+def test_every_text_has_a_place_to_compare_with(make_docs):
+    texts = [f"{SYLLABLES[i // 10]}{SYLLABLES[i % 10]}" for i in range(100)]
+    rows = pii.count_terms(make_docs([*texts, None])).collect()
+    assert {r.term: sum(r[name] for name in pii.DECOYS) for r in rows} == dict.fromkeys(texts, 1)
+    assert all(sum(r[name] for r in rows) for name in pii.DECOYS)
+
+
 def test_rare_terms_are_hidden_everywhere(make_docs):
     # The name and the address are made up; they stand together in one text only.
     common = words(40).split()
