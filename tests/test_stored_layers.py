@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panelmetrics import schema as S
 from panelmetrics.jobs import HOTSPOT_SOURCES
-from panelmetrics.plans import refresh
+from panelmetrics.plans import layers, refresh
 from panelmetrics.plans.ingest import RAW_COLUMNS
 from panelmetrics.plans.layers import LayerStore, query_layers, with_partition
 from panelmetrics.session import fresh_root
@@ -47,6 +47,20 @@ def test_a_month_is_written_to_few_files(spark):
     assert len(store.read("raw", "case_counts").inputFiles()) == 1
 
 
+def test_gathered_months_are_not_sorted_again(spark, monkeypatch):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    store = _store(spark, "gathered", [(dt.date(2021, month, 1), 0) for month in range(1, 7)])
+    days = [dt.date(2021, month, day) for day in (3, 1, 2) for month in range(1, 7)]
+    rows = store.read("raw", "case_counts").limit(1).withColumn("report_date", F.explode(F.lit(days))).select(*RAW_COLUMNS).checkpoint()
+    for most in (layers.OPEN_MONTHS, 2):  # with two, the task has to sort after all
+        monkeypatch.setattr(layers, "OPEN_MONTHS", most)
+        store.write_months("raw", "case_counts", with_partition(rows, "raw", "case_counts"), gathered=True)
+        stored = [r.report_date for r in store.read("raw", "case_counts").collect()]
+        assert sorted(stored) == sorted(days)
+        assert most == 2 or [day.day for day in stored if day.month == 2] == [3, 1, 2]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
 def test_declaring_and_querying_keep_existing_tables(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS raw")
     spark.sql("DROP TABLE IF EXISTS raw.case_counts")
