@@ -49,6 +49,23 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(anchored, f"doc_id {kind}, anchor bigint, low bigint, high bigint, head bigint, tail bigint")
 
 
+def ascending(numbers: np.ndarray) -> np.ndarray:
+    """Places of the ``numbers``, none negative, from least to greatest.  Sorting
+    by 16 bits at a time takes far less time than comparing."""
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    for shift in range(16, int(numbers.max()).bit_length(), 16):
+        order = order[np.argsort((numbers >> shift & 0xFFFF).astype(np.uint16)[order], kind="stable")]
+    return order
+
+
+def dense(numbers: np.ndarray) -> np.ndarray:
+    """The ``numbers`` replaced by their ranks among the different ones."""
+    order = ascending(numbers)
+    ranks = np.empty(len(numbers), np.int64)
+    ranks[order] = np.cumsum(np.diff(numbers[order], prepend=numbers[order[0]]) != 0)
+    return ranks
+
+
 class RunLengthIndex:
     """Burrows-Wheeler transform of a text, kept as runs with samples at their ends.
 
@@ -68,11 +85,11 @@ class RunLengthIndex:
         while 1 << len(levels) - 1 < longest:
             rank, step = levels[-1], 1 << len(levels) - 1
             if rank.max() >= 1 << 31:
-                rank = np.unique(rank, return_inverse=True)[1]
+                rank = dense(rank)
             after = np.zeros_like(rank)
             after[:-step] = rank[step:] + 1
             levels.append(rank * (rank.max() + 2) + after)
-        suffixes = np.argsort(levels[-1], kind="stable")
+        suffixes = ascending(levels[-1])
         before = text[suffixes - 1]
         begins = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
         ends = np.append(begins[1:], self.size) - 1

@@ -83,6 +83,14 @@ def test_repeats_by_all_strings(make_docs):
         assert r.kept == bytes(b for b, g in zip(text, gone) if not g) and r.n_removed == gone.sum()
 
 
+def test_ranks_equal_those_of_a_plain_sort():
+    rng = np.random.default_rng(2)
+    for most in (1, 1 << 16, 1 << 40, 1 << 62):
+        numbers = rng.integers(0, most, 500).repeat(2)
+        assert (repeats.ascending(numbers) == np.argsort(numbers, kind="stable")).all()
+        assert (repeats.dense(numbers) == np.unique(numbers, return_inverse=True)[1]).all()
+
+
 def test_personal_data(make_docs):
     # All of these are made up.
     texts = [None, "", "ann@mail.example.com, 10.0.0.1 and 300.1.1.1", "card 4539 1488 0343 6467 or +1 (555) 010-9999", "a@b a@@b.c " + "1" * 50_000]
