@@ -8,7 +8,7 @@ import oracle
 from panelmetrics import jobs
 from panelmetrics import schema as S
 from panelmetrics.operators import clean, metrics
-from panelmetrics.plans import refresh
+from panelmetrics.plans import ingest, refresh
 from panelmetrics.plans.layers import LayerStore
 from panelmetrics.session import fresh_root
 from panelmetrics.sources import tables
@@ -31,6 +31,13 @@ def _snapshot(store):
     return out
 
 
+def test_feed_lines_are_brought_together_before_they_are_aggregated(spark, small_dir):
+    updates = ingest.feed_updates(tables.feed_files(spark, small_dir), tables.case_reports(spark, small_dir))
+    plan = updates._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(report_date" in line]
+    assert len(moves) == 1 and "REPARTITION_BY_COL" in moves[0]
+
+
 def test_backfill_rerun_and_restart(spark, small_dir):
     first, last = S.DEFAULT_FIRST_MONTH, S.DEFAULT_LAST_MONTH
     a = _loaded_store(spark, small_dir, "bf-a")
