@@ -9,7 +9,7 @@ from panelmetrics import jobs
 from panelmetrics import schema as S
 from panelmetrics.operators import clean, metrics
 from panelmetrics.plans import ingest, refresh
-from panelmetrics.plans.layers import LayerStore
+from panelmetrics.plans.layers import LayerStore, with_partition
 from panelmetrics.session import fresh_root
 from panelmetrics.sources import tables
 
@@ -125,3 +125,12 @@ def test_latest_snapshot_prunes_to_latest_month(spark, small_dir):
     want = tables.raw_counts(spark, small_dir).agg(F.max("report_date")).first()[0]
     dates = {r[0] for r in latest.select("report_date").distinct().collect()}
     assert dates == {want}
+
+
+def test_raw_rows_in_date_order_are_written_where_they_are_read(spark):
+    def in_months(tasks, month):
+        day = F.make_date(F.lit(2021), (month + 1).cast("int"), F.lit(1))
+        return with_partition(spark.range(0, 1200, 1, tasks).select(day.alias("report_date")), "raw", "case_counts")
+
+    assert refresh.lie_by_month(in_months(4, F.floor(F.col("id") / 100)))
+    assert not refresh.lie_by_month(in_months(60, F.col("id") % 12))
