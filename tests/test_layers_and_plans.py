@@ -134,3 +134,23 @@ def test_raw_rows_in_date_order_are_written_where_they_are_read(spark):
 
     assert refresh.lie_by_month(in_months(4, F.floor(F.col("id") / 100)))
     assert not refresh.lie_by_month(in_months(60, F.col("id") % 12))
+
+
+def test_merging_lines_into_stored_months_moves_rows_once(spark):
+    day, early, late = dt.date(2021, 3, 1), dt.datetime(2021, 4, 1), dt.datetime(2021, 4, 2)
+    counts = ", ".join(f"{c} int" for c in S.COUNT_COLUMNS)
+    columns = f"report_date date, county_fips string, county_name string, state_name string, {counts}, data_source string"
+    stored = [(day, fips, "Old", "State", n, n, n, n, "a", early) for fips, n in (("1", 1), ("1", 2), ("2", 3), (None, 4), (None, 5))]
+    target = with_partition(spark.createDataFrame(stored, f"{columns}, ingested_at timestamp_ntz"), "raw", "case_counts")
+    lines = [(day, "1", "New", "State", None, 7, 7, 7, None, early, "f", 2), (day, "3", "First", "State", 8, 8, 8, 8, "b", early, "f", 3),
+             (day, "3", "Second", "State", 9, 9, None, 9, "c", late, "e", 2)]
+    kept = spark.createDataFrame(lines, f"{columns}, delivered_at timestamp_ntz, file_name string, line_no long")
+    kept = with_partition(kept.withColumn("_order", F.struct("delivered_at", "file_name", "line_no")), "raw", "case_counts")
+    merged = ingest.merge_lines(target, kept)
+    expected = [
+        (day, None, "Old", "State", 4, 4, 4, 4, "a", early), (day, None, "Old", "State", 5, 5, 5, 5, "a", early),
+        (day, "1", "Old", "State", None, 7, 7, 7, None, early), (day, "1", "Old", "State", None, 7, 7, 7, None, early),
+        (day, "2", "Old", "State", 3, 3, 3, 3, "a", early), (day, "3", "First", "State", 9, 9, None, 9, "c", early),
+    ]
+    assert sorted(map(tuple, merged.select(*ingest.RAW_COLUMNS).collect()), key=str) == sorted(expected, key=str)
+    assert _plan(merged).split("Initial Plan")[0].count("Exchange") == 1
