@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmetrics.llm.common import checkpoint, stored
-from panelmetrics.llm.grams import CHUNK, folded, gram_hashes, minimizers
+from panelmetrics.llm.grams import BASE, CHUNK, folded, gram_hashes, minimizers
 
 #: Characters of a seed, and neighbouring grams of which one is a seed.
 SEED, WINDOW = 24, 64
@@ -20,6 +20,9 @@ SEED, WINDOW = 24, 64
 GAP_COST = 0.05
 #: Words of a passage, and edits allowed per character.
 MIN_WORDS, EDIT_RATE = 40, 0.2
+#: Seeds in a row, at most, that are looked for together: about as many as the
+#: shortest passage has.  Two of them lie at most ``APART`` characters apart.
+RUN, APART = 7, 3 * WINDOW
 #: Seed matches chained in one call, about.
 BATCH = 50_000
 #: Characters beside a chain in which its passage may go on.
@@ -83,7 +86,42 @@ def match_seeds(seeds: DataFrame) -> DataFrame:
     """
     first = seeds.groupBy("seed").agg(F.min("doc_id").alias("other"), F.min_by("place", F.when(F.col("new"), F.col("doc_id"))).alias("other_place"), F.count("*").alias("places"))
     shared = first.filter("places > 1").drop("places")
-    return seeds.join(shared, "seed").filter("doc_id != other or place != other_place").select("doc_id", "place", "other", "other_place")
+    return seeds.join(shared, "seed").filter("doc_id != other or place != other_place").select("doc_id", "place", "other", "other_place", "seed")
+
+
+def seed_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Hash (``run``), document, first place and number of seeds of all runs of
+    two to ``RUN`` seeds whose first places lie in different texts or far apart."""
+    rows = rows[rows["doc_id"] != rows["other"]].sort_values(["doc_id", "place"])
+    docs, others, places, there = (rows[c].to_numpy() for c in ("doc_id", "other", "place", "other_place"))
+    steps = np.diff(places)
+    near = (docs[1:] == docs[:-1]) & (steps <= APART)
+    turns = np.concatenate([[0], np.cumsum((others[1:] != others[:-1]) | (np.abs(np.diff(there) - steps) > WINDOW))])
+    gaps = np.concatenate([[0], np.cumsum(~near)])
+    seeds = rows["seed"].to_numpy().view(np.uint64)
+    run, found = seeds, []
+    for size in range(2, min(RUN, len(rows)) + 1):
+        mixed = run[:-1] * np.uint64(BASE) + seeds[size - 1 :]
+        run = mixed ^ mixed >> np.uint64(29)
+        at = np.flatnonzero((gaps[size - 1 :] == gaps[: 1 - size]) & (turns[size - 1 :] != turns[: 1 - size]))
+        found.append(pd.DataFrame({"run": run[at].view(np.int64), "doc_id": docs[at], "place": places[at], "size": size}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["run", "doc_id", "place", "size"])
+
+
+def match_runs(matches: DataFrame) -> DataFrame:
+    """Further matches, for passages whose seeds came first in several other texts.
+
+    None of those texts need hold the passage.  So where the first places of
+    neighbouring seeds don't lie together, a document is also compared with the
+    first one that has the same seeds in a row, as many as possible.
+    """
+    kind = matches.schema["doc_id"].dataType.simpleString()
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, matches.count() // BATCH))).alias("batch")
+    runs = stored(matches.groupBy(batch).applyInPandas(seed_runs, f"run bigint, doc_id {kind}, place bigint, size int"))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("places")).filter("places > 1")
+    found = runs.join(first.drop("places"), "run").filter("doc_id != first.doc_id")
+    longest = found.groupBy("doc_id", "place").agg(F.max_by("first", "size").alias("first"))
+    return longest.select("doc_id", "place", F.col("first.doc_id").alias("other"), F.col("first.place").alias("other_place"))
 
 
 def best_chains(places: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -189,6 +227,8 @@ def extend(text: str, other: str) -> tuple[int, int, int]:
                 best, furthest = (at, there, edits), at
         best_score = furthest - cost * edits
         edits += 1
+        if min(size, other_size + edits) <= best_score + cost * edits:
+            break  # too near the end of the texts for a greater score
         behind = best_score + cost * (edits - MAX_BURST)
         kept = [at if at >= behind else NOWHERE for at in reach]
         while kept and kept[-1] < 0:
@@ -290,12 +330,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     A passage has at least ``MIN_WORDS`` words, at most one edit in five
     characters, and somewhere a stretch without edits that holds a seed; case and kind of white space don't matter.  Documents are
-    compared with the first one that has a seed, so a passage in many places
-    gives a row for each but the first.  Null and short texts share nothing;
+    compared with the first one that has a seed, or several in a row, so a passage
+    in many places gives a row for each but the first.  Null and short texts share nothing;
     rows without doc_id are left out.
     """
     docs = docs.filter("doc_id is not null")
-    chains = checkpoint(chain_seeds(checkpoint(match_seeds(stored(find_seeds(docs))))))
+    matches = checkpoint(match_seeds(stored(find_seeds(docs))))
+    chains = checkpoint(chain_seeds(checkpoint(matches.drop("seed").unionByName(match_runs(matches)))))
     texts = docs.select("doc_id", "text")
 
     def cut(place: str) -> list:

@@ -197,6 +197,17 @@ def test_shared_passages(make_docs):
     assert all(r.end - r.start >= len(passage) - 60 for r in rows)
 
 
+def test_shared_passages_whose_parts_came_first_in_other_texts(make_docs):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(20):
+        begin, end = words(26, rng), words(26, rng)
+        texts += [f"{begin} {words(60, rng)}", f"{words(60, rng)} {end}"]
+        texts += [f"{words(50, rng)} {begin} {end} {words(30, rng)}" for _ in range(2)]
+    rows = passages.shared_passages(make_docs(texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(i + 3, i + 2) for i in range(0, 80, 4)}
+
+
 def test_short_shared_passages_with_edits(make_docs):
     rng = random.Random(8)
     texts = []
