@@ -57,6 +57,11 @@ def test_csv_scan_binds_by_header_and_keeps_file_order(spark, csv_dir):
     assert len(last) == 1 and last[0]["county_name"] == "Alpha" and last[0]["line_no"] == 3
 
 
+def test_csv_scan_parses_a_record_once_for_all_its_cells(spark, csv_dir, capsys):
+    feed.csv_scan(spark, csv_dir).explain()
+    assert {line.count("from_csv(") for line in capsys.readouterr().out.splitlines()} == {0, 1}
+
+
 def test_csv_scan_of_files_in_many_splits(spark):
     # Made-up cells with line breaks, quotes, separators and blanks; one file has CRLF lines.
     rng, directory = random.Random(3), tempfile.mkdtemp(prefix="run-", dir="/tmp")
