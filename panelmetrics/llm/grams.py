@@ -20,6 +20,8 @@ def lower_table(size: int = 0x600) -> np.ndarray:
 
 
 LOWER = lower_table()
+#: The same for texts whose characters take a byte each.
+LOWER_BYTES = LOWER[:256].astype(np.uint8).tobytes()
 
 
 def folded(text: str) -> np.ndarray:
@@ -28,6 +30,14 @@ def folded(text: str) -> np.ndarray:
     return np.where(codes < len(LOWER), LOWER[np.minimum(codes, len(LOWER) - 1)], codes)
 
 
+def folded_text(text: str) -> str:
+    """The text of ``folded``."""
+    try:
+        return text.encode("latin-1").translate(LOWER_BYTES).decode("latin-1")
+    except UnicodeEncodeError:
+        return folded(text).tobytes().decode("utf-32-le", "replace")
+
+
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """Polynomial hash of the ``size`` codes from each position on, put
     together from grams whose lengths are powers of two."""

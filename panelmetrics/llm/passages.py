@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmetrics.llm.common import checkpoint, stored
-from panelmetrics.llm.grams import BASE, CHUNK, folded, gram_hashes, minimizers
+from panelmetrics.llm.grams import BASE, CHUNK, folded, folded_text, gram_hashes, minimizers
 
 #: Characters of a seed, and neighbouring grams of which one is a seed.
 SEED, WINDOW = 24, 64
@@ -31,6 +31,10 @@ MARGIN = 400
 MAX_BURST = 15
 #: A diagonal that is given up.
 NOWHERE = -(1 << 40)
+#: What stands after the ends of two texts: surrogates, which no text has.
+ENDS = "\ud800", "\ud801"
+#: Characters compared at a time where texts are alike.
+STRIDE = 16
 #: Chains whose alignment a task remembers: copies of a document have equal ones.
 REMEMBERED = 1024
 #: Characters beside a chain that are compared first, to tell passages from phrases.
@@ -180,9 +184,27 @@ def chain_seeds(matches: DataFrame) -> DataFrame:
     return matches.groupBy(batch).applyInPandas(chained, f"doc_id {kind}, other {kind}, places array<bigint>, other_places array<bigint>")
 
 
+def alike(a: str, b: str) -> int:
+    """How many characters two texts have in common at their starts."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def edit_distance(a: str, b: str, begins: bool = False) -> int:
     """Levenshtein distance, a column of the table at a time in the bits of two
-    numbers; with ``begins`` the least one between ``a`` and a beginning of ``b``."""
+    numbers; with ``begins`` the least one between ``a`` and a beginning of ``b``.
+    What both texts have at their starts, or at their ends, needs no edits."""
+    if a != b and not begins:
+        same = alike(a, b)
+        a, b = a[same:][::-1], b[same:][::-1]
+        same = alike(a, b)
+        a, b = a[same:], b[same:]
     if a == b or not a or not b:
         return 0 if a == b or begins and not a else max(len(a), len(b))
     where: dict[str, int] = {}
@@ -213,32 +235,38 @@ def extend(text: str, other: str) -> tuple[int, int, int]:
     falls ``MAX_BURST`` edits behind it is given up.
     """
     cost, size, other_size = 1 / EDIT_RATE, len(text), len(other)
+    text, other = text + ENDS[0], other + ENDS[1]
     best, best_score, edits = (0, 0, 0), 0.0, 0
     low, reach = 0, [0]  # the least diagonal, and the places on it and those after it
-    while reach:
-        furthest = best_score + cost * edits
-        for i, at in enumerate(reach, low):
-            there = at + i
-            if 0 <= at < size and there < other_size and text[at] == other[there]:
-                while at < size and there < other_size and text[at] == other[there]:
-                    at, there = at + 1, there + 1
-                reach[i - low] = at
-            if at > furthest:
-                best, furthest = (at, there, edits), at
-        best_score = furthest - cost * edits
+    while True:
+        for i in [i for i, at in enumerate(reach) if at >= 0 and text[at] == other[at + low + i]]:
+            at = reach[i] + 1
+            there = at + low + i
+            while text[at : at + STRIDE] == other[there : there + STRIDE]:
+                at, there = at + STRIDE, there + STRIDE
+            while text[at] == other[there]:
+                at, there = at + 1, there + 1
+            reach[i] = at
+        furthest = max(reach)
+        if furthest > best_score + cost * edits:
+            best, best_score = (furthest, furthest + low + reach.index(furthest), edits), furthest - cost * edits
         edits += 1
         if min(size, other_size + edits) <= best_score + cost * edits:
             break  # too near the end of the texts for a greater score
         behind = best_score + cost * (edits - MAX_BURST)
-        kept = [at if at >= behind else NOWHERE for at in reach]
-        while kept and kept[-1] < 0:
-            kept.pop()
-        ahead = next((i for i, at in enumerate(kept) if at >= 0), 0)
-        low, around = low + ahead - 1, [NOWHERE, NOWHERE, *kept[ahead:], NOWHERE, NOWHERE]
-        if not kept:
+        if furthest < behind:
             break
-        steps = zip(around, around[1:], around[2:])
-        reach = [max(inserted, changed + 1, dropped + 1) for inserted, changed, dropped in steps]
+        if min(reach) < max(behind, 0):
+            reach = [at if at >= behind else NOWHERE for at in reach]
+            while reach and reach[-1] < 0:
+                reach.pop()
+            ahead = next((i for i, at in enumerate(reach) if at >= 0), 0)
+            low, reach = low + ahead, reach[ahead:]
+            if not reach:
+                break
+        low, around = low - 1, [NOWHERE, NOWHERE, *reach, NOWHERE, NOWHERE]
+        further = [at + 1 for at in around]
+        reach = list(map(max, around, further[1:], further[2:]))
         if max(reach) > min(size, other_size - low - len(reach) + 1):
             steps = zip(range(low, low + len(reach)), around, around[1:], around[2:])
             reach = [max((at for at in (a, b + 1, c + 1) if at <= size and at + i <= other_size), default=NOWHERE) for i, a, b, c in steps]
@@ -353,7 +381,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     def aligned(batches):
         for rows in batches:
             chains = [
-                (*(folded(part).tobytes().decode("utf-32-le", "replace") for part in (row.part, row.other_part)),
+                (folded_text(row.part), folded_text(row.other_part),
                  tuple((row.places - row.low).tolist()), tuple((row.other_places - row.other_low).tolist()))
                 for row in rows.itertuples(index=False)
             ]

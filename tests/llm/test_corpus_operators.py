@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from panelmetrics.llm import decontamination, mixing, neighbours, passages, pii, repeats, simhash, tokens, toxicity, urls
+from panelmetrics.llm import decontamination, grams, mixing, neighbours, passages, pii, repeats, simhash, tokens, toxicity, urls
 from panelmetrics.llm.common import components
 
 RANDOM = random.Random(5)
@@ -219,6 +219,21 @@ def test_short_shared_passages_with_edits(make_docs):
     assert {(r.doc_id, r.other_id) for r in rows} <= {(i + 1, i) for i in range(0, 120, 2)} and len({r.doc_id for r in rows}) >= 58
 
 
+def test_edits_between_texts_with_equal_ends():
+    distance = [("abcabc", "abc", 3), ("xaay", "xay", 1), ("kitten", "sitting", 3), ("aXbYc", "aYbXc", 2), ("", "ab", 2), ("ab", "ab", 0)]
+    assert [passages.edit_distance(a, b) for a, b, _ in distance] == [edits for *_, edits in distance]
+    # Equal texts longer than a stride, then one changed and one added letter.
+    same = "the quick brown fox jumps over the lazy dog " * 3
+    assert passages.extend(same, same) == (len(same), len(same), 0)
+    assert passages.extend(same + "a" + same + same, same + "b" + same + "x" + same) == (3 * len(same) + 1, 3 * len(same) + 2, 2)
+
+
+def test_folded_text_equals_folded_codes():
+    every = "".join(map(chr, range(0x700)))
+    for text in (every, every[:256], "", "\U0001f600 ÀÉ"):
+        assert grams.folded_text(text) == grams.folded(text).tobytes().decode("utf-32-le")
+
+
 def test_passages_repeated_in_one_document(make_docs):
     rng = random.Random(9)
     passage, own = words(70, rng), words(70, rng)
